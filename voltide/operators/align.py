@@ -132,9 +132,9 @@ def next_row_lookup(rows: DataFrame, values: Sequence[str], keys: Sequence[str]
     from the previous stored date to the day before its own; the first row
     covers back to ``since`` (by default the day before it).
     """
-    prev = F.lag(time).over(series_window(keys, time))
+    rows = rows.withColumn("_prev", F.lag(time).over(series_window(keys, time)))
     first_from = _as_date(since) if since is not None else F.date_sub(F.col(time), 1)
-    lo = F.coalesce(prev, F.least(first_from, F.date_sub(F.col(time), 1)))
+    lo = F.coalesce(F.col("_prev"), F.least(first_from, F.date_sub(F.col(time), 1)))
     hi = F.date_sub(F.col(time), 1)
     return rows.select(
         *keys, F.col(time).alias("next_date"), *values,
