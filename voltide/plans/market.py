@@ -6,13 +6,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltide.operators import align
 from voltide.operators.candles import candles_from_pages, counted_ticks, daily_candles_from_ticks, \
     newest_fetch_per_day
-from voltide.operators.series import SERIES_KEYS, distinct_rows
+from voltide.operators.series import SERIES_KEYS, distinct_rows, positive
 from voltide.operators.volatility import ewma_std, log_return
 from voltide.sources import feeds
 from voltide.sources.store import default_store, save_and_reload, write_version
@@ -234,3 +234,58 @@ def merge_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("_p").isNull() & F.col("_s").isNotNull()).alias("only_source"),
         F.coalesce(F.sum(F.when(both, diff)), F.lit(0)).cast("long").alias("mismatched_cells"),
     )
+
+
+def windowed_candle_features(candles: DataFrame, lookback_days: int = 90, key: str = "coin") -> DataFrame:
+    """Features of each daily candle as seen from a request on that day,
+    using only candles dated within the trailing ``lookback_days``.
+
+    Because the request day is the row's own day, the window restriction is
+    a condition on the dates of the lagged rows, so every row is computed
+    once with ordinary lags instead of once per request.
+    """
+    w = Window.partitionBy(key).orderBy("date")
+    lo = F.date_sub(F.col("date"), lookback_days - 1)
+    close = F.col("close")
+    prev_close = F.lag("close").over(w)
+    raw_ret = F.when(positive(close) & positive(prev_close), F.ln(close / prev_close))
+    staged = candles.withColumn("_ret", raw_ret) \
+        .withColumn("_d1", F.lag("date").over(w)).withColumn("_d3", F.lag("date", 3).over(w)) \
+        .withColumn("_d5", F.lag("date", 5).over(w))
+    frame = w.rowsBetween(-4, 0)
+    return staged.select(
+        key, "date", "close", "volume",
+        F.when(F.col("_d1") >= lo, F.col("_ret")).alias("log_return"),
+        (F.col("high") - F.col("low")).alias("hl_spread"),
+        (F.col("close") - F.col("open")).alias("co_spread"),
+        F.when(F.col("_d3") >= lo, F.col("close") - F.lag("close", 3).over(w)).alias("momentum_3"),
+        F.when(F.col("_d1") >= lo, F.col("volume") - F.lag("volume").over(w)).alias("vol_change"),
+        F.when((F.col("_d5") >= lo) & (F.count("_ret").over(frame) == 5),
+               F.stddev_samp("_ret").over(frame)).alias("rolling_std_5"),
+    )
+
+
+REQUEST_FEATURES = ("close", "volume", "trend", "fg_index", "log_return", "hl_spread", "co_spread",
+                    "momentum_3", "vol_change", "rolling_std_5")
+
+
+def request_feature_rows(spark: SparkSession, root: str, lookback_days: int = 90,
+                         vs_currency: str = "usd") -> DataFrame:
+    """The feature row each valid request is scored on: its coin's daily
+    chart candle on the as-of day with features over the trailing window,
+    the latest main sentiment reading and that day's search interest."""
+    reqs = feeds.iso_requests(read_table(spark, root, "score_requests"))
+    assets = read_table(spark, root, "assets").select(
+        "symbol", F.lower("name").alias("coin"), feeds.trend_keyword(F.col("search_term")).alias("keyword"))
+    reqs = reqs.join(F.broadcast(assets), "symbol")
+    candles = feeds.chart_daily_ohlcv(read_table(spark, root, "chart_pages")).where(
+        F.col("vs_currency") == vs_currency)
+    feats = windowed_candle_features(candles, lookback_days)
+    sent = feeds.sentiment_series(read_table(spark, root, "sentiment_feed"))
+    feats = align.asof_join_daily(feats, sent, ["fg_index"], keys=(), matched_time="_fg_date").drop("_fg_date")
+    trend = feeds.daily_trend(read_table(spark, root, "trend_lines")).select(
+        "keyword", F.col("date").alias("as_of_date"), F.col("interest").alias("trend"))
+    rows = reqs.join(feats.withColumnRenamed("date", "as_of_date"), ["coin", "as_of_date"]) \
+        .join(trend, ["keyword", "as_of_date"], "left")
+    out = rows.select("request_id", "as_of_date", *REQUEST_FEATURES)
+    return out.fillna(0, subset=list(REQUEST_FEATURES)).withColumn("trend", F.col("trend").cast("long"))
