@@ -66,7 +66,9 @@ def ewma_std(
 
     The weights are taken relative to the newest non-null value, which
     leaves the ratio unchanged, so a row with NULL ``x`` carries the value
-    of the latest non-null row before it.  The frame holds the latest
+    of the latest non-null row before it.  When the bias-correction
+    denominator is not positive in double precision (one value dominating
+    after a very long NULL run) the result is NULL.  The frame holds the latest
     :func:`ewm_depth` non-null values (a window partitioned by the keys and
     by nullness), so every term that is representable in double precision
     is included even after long NULL runs.
@@ -75,7 +77,7 @@ def ewma_std(
     depth = ewm_depth(span)
     pos, hist = f"__{out}_pos", f"__{out}_hist"
     wts, w_sum, mean = f"__{out}_w", f"__{out}_wsum", f"__{out}_mean"
-    raw = f"__{out}_raw"
+    raw, denom = f"__{out}_raw", f"__{out}_den"
     present = F.col(x).isNotNull() & ~F.isnan(F.col(x))
     by_time = series_window(keys, time)
     recent_present = (
@@ -93,14 +95,18 @@ def ewma_std(
             mean,
             F.expr(f"aggregate(zip_with({hist}, {wts}, (e, q) -> q * e.v), 0D, (acc, t) -> acc + t) / {w_sum}"),
         )
+        .withColumn(denom, F.expr(f"{w_sum} - aggregate({wts}, 0D, (acc, q) -> acc + q * q) / {w_sum}"))
         .withColumn(
             raw,
             F.expr(
-                f"""CASE WHEN size({hist}) >= 2 THEN sqrt(try_divide(
-                    aggregate(zip_with({hist}, {wts}, (e, q) -> q * (e.v - {mean}) * (e.v - {mean})), 0D, (acc, t) -> acc + t),
-                    {w_sum} - aggregate({wts}, 0D, (acc, q) -> acc + q * q) / {w_sum})) END"""
+                f"""CASE WHEN size({hist}) >= 2 AND {denom} > 0 THEN sqrt(
+                    aggregate(zip_with({hist}, {wts}, (e, q) -> q * (e.v - {mean}) * (e.v - {mean})), 0D,
+                              (acc, t) -> acc + t) / {denom}) END"""
             ),
         )
     )
-    carried = F.last(raw, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0))
-    return staged.withColumn(out, carried).drop(pos, hist, wts, w_sum, mean, raw)
+    # Rows with a value keep their own result (NULL included); NULL rows
+    # take the latest valued row's.
+    own = F.when(present, F.struct(F.col(raw).alias("v")))
+    carried = F.last(own, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0))["v"]
+    return staged.withColumn(out, carried).drop(pos, hist, wts, w_sum, mean, raw, denom)
