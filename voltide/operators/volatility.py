@@ -6,7 +6,6 @@ rows, not calendar days.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,17 +36,6 @@ def forward_std(x: str, n: int, keys: Sequence[str] = SERIES_KEYS, time: str = "
     return F.when(F.count(x).over(frame) == n, F.stddev_samp(x).over(frame))
 
 
-def ewm_depth(span: float, tolerance: float = 1e-22) -> int:
-    """Number of most recent observations whose weights matter.
-
-    Weights fall as ``(1 - a)^i``; observations older than this carry less
-    than ``tolerance`` of the newest one's weight, far below double
-    precision, so dropping them does not change the result.
-    """
-    alpha = 2.0 / (span + 1.0)
-    return int(math.ceil(math.log(tolerance) / math.log(1.0 - alpha)))
-
-
 def ewma_std(
     df: DataFrame,
     x: str,
@@ -55,6 +43,7 @@ def ewma_std(
     keys: Sequence[str] = SERIES_KEYS,
     time: str = "date",
     span: float = 5.0,
+    block: int = 256,
 ) -> DataFrame:
     """Exponentially weighted standard deviation of ``x`` per series.
 
@@ -62,51 +51,60 @@ def ewma_std(
     the observation ``i`` rows back weighs ``w = (1 - a)^i``; over non-null
     values up to this row ``W = sum w``, ``m = sum w x / W`` and
     ``var = sum w (x - m)^2 / (W - sum w^2 / W)``.  NULL with fewer than two
-    non-null values.  NULL rows add no term but still age the weights.
-
-    The weights are taken relative to the newest non-null value, which
-    leaves the ratio unchanged, so a row with NULL ``x`` carries the value
-    of the latest non-null row before it.  When the bias-correction
-    denominator is not positive in double precision (one value dominating
-    after a very long NULL run) the result is NULL.  The frame holds the latest
-    :func:`ewm_depth` non-null values (a window partitioned by the keys and
-    by nullness), so every term that is representable in double precision
-    is included even after long NULL runs.
+    non-null values.  NULL rows add no term but still age the weights, and
+    carry the value of the latest non-null row (the ratio does not change).
+    When the bias-correction denominator is not positive in double precision
+    (one value dominating after a very long NULL run) the result is NULL.
+
+    The weighted sums are a linear recurrence, evaluated with ordinary
+    window sums: rows are cut into blocks of ``block`` positions; inside a
+    block each value is weighted by ``(1 - a)^-(offset)`` and a running sum
+    is rescaled by ``(1 - a)^offset`` at the current row; the previous
+    block's total carries in, aged by ``(1 - a)^block``.  Older blocks weigh
+    less than ``(1 - a)^block`` (about 1e-45 for span 5) relative to the
+    current row and vanish in double precision.  Values are shifted by the
+    series mean, which leaves the variance unchanged and keeps the one-pass
+    sums free of cancellation.  Every step is a window sum or an arithmetic
+    expression, so the work per row is constant and runs in generated code.
     """
     decay = 1.0 - 2.0 / (span + 1.0)
-    depth = ewm_depth(span)
-    pos, hist = f"__{out}_pos", f"__{out}_hist"
-    wts, w_sum, mean = f"__{out}_w", f"__{out}_wsum", f"__{out}_mean"
-    raw, denom = f"__{out}_raw", f"__{out}_den"
+    inv = 1.0 / decay
+    t = {k: f"__{out}_{k}" for k in ("pos", "blk", "off", "y", "c", "n", "t0", "t1", "t2", "tq", "raw")}
     present = F.col(x).isNotNull() & ~F.isnan(F.col(x))
     by_time = series_window(keys, time)
-    recent_present = (
-        Window.partitionBy(*keys, present).orderBy(time).rowsBetween(1 - depth, 0)
-    )
+    in_block = Window.partitionBy(*keys, t["blk"]).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    prev_block = Window.partitionBy(*keys).orderBy(t["blk"]).rangeBetween(-1, -1)
     staged = (
-        df.withColumn(pos, F.row_number().over(by_time))
-        .withColumn(
-            hist,
-            F.when(present, F.collect_list(F.struct(F.col(pos).alias("p"), F.col(x).alias("v"))).over(recent_present)),
-        )
-        .withColumn(wts, F.expr(f"transform({hist}, e -> power({decay!r}D, {pos} - e.p))"))
-        .withColumn(w_sum, F.expr(f"aggregate({wts}, 0D, (acc, q) -> acc + q)"))
-        .withColumn(
-            mean,
-            F.expr(f"aggregate(zip_with({hist}, {wts}, (e, q) -> q * e.v), 0D, (acc, t) -> acc + t) / {w_sum}"),
-        )
-        .withColumn(denom, F.expr(f"{w_sum} - aggregate({wts}, 0D, (acc, q) -> acc + q * q) / {w_sum}"))
-        .withColumn(
-            raw,
-            F.expr(
-                f"""CASE WHEN size({hist}) >= 2 AND {denom} > 0 THEN sqrt(
-                    aggregate(zip_with({hist}, {wts}, (e, q) -> q * (e.v - {mean}) * (e.v - {mean})), 0D,
-                              (acc, t) -> acc + t) / {denom}) END"""
-            ),
-        )
+        df.withColumn(t["pos"], F.row_number().over(by_time) - 1)
+        .withColumn(t["c"], F.avg(F.when(present, F.col(x))).over(Window.partitionBy(*keys)))
+        .withColumn(t["n"], F.count(F.when(present, F.lit(1))).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(t["blk"], F.floor(F.col(t["pos"]) / block))
+        .withColumn(t["off"], F.col(t["pos"]) - F.col(t["blk"]) * block)
+        .withColumn(t["y"], F.when(present, F.col(x) - F.col(t["c"])))
+        .withColumn(t["t0"], F.when(present, F.pow(F.lit(inv), F.col(t["off"]))))
+        .withColumn(t["tq"], F.when(present, F.pow(F.lit(inv * inv), F.col(t["off"]))))
+        .withColumn(t["t1"], F.col(t["t0"]) * F.col(t["y"]))
+        .withColumn(t["t2"], F.col(t["t0"]) * F.col(t["y"]) * F.col(t["y"]))
     )
+    age = F.pow(F.lit(decay), F.col(t["off"]))
+    carry, carry_q = F.lit(decay ** block), F.lit(decay ** (2 * block))
+
+    def total(term: str, carry_factor) -> Column:
+        here = F.coalesce(F.sum(term).over(in_block), F.lit(0.0))
+        before = F.coalesce(F.sum(term).over(prev_block), F.lit(0.0))
+        return here + carry_factor * before
+
+    w = age * total(t["t0"], carry)
+    s1 = age * total(t["t1"], carry)
+    s2 = age * total(t["t2"], carry)
+    q = age * age * total(t["tq"], carry_q)
+    sums = staged.select("*", w.alias("_w"), s1.alias("_s1"), s2.alias("_s2"), q.alias("_q"))
+    denom = F.col("_w") - F.col("_q") / F.col("_w")
+    ss = F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_w")
+    value = F.when(present & (F.col(t["n"]) >= 2) & (denom > 0), F.sqrt(F.greatest(ss, F.lit(0.0)) / denom))
+    sums = sums.withColumn(t["raw"], value)
     # Rows with a value keep their own result (NULL included); NULL rows
     # take the latest valued row's.
-    own = F.when(present, F.struct(F.col(raw).alias("v")))
+    own = F.when(present, F.struct(F.col(t["raw"]).alias("v")))
     carried = F.last(own, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0))["v"]
-    return staged.withColumn(out, carried).drop(pos, hist, wts, w_sum, mean, raw, denom)
+    return sums.withColumn(out, carried).drop(*t.values(), "_w", "_s1", "_s2", "_q")
