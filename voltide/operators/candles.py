@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from voltide.operators.series import SERIES_KEYS, positive
+from voltide.operators.series import SERIES_KEYS, order_key, positive
 
 MS_PER_DAY = 86_400_000
 
@@ -26,11 +27,13 @@ def counted_ticks(ticks: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFr
     version has a NULL, NaN or non-positive price is dropped.  The grouping
     is partially aggregated before the exchange.
     """
+    newest = order_key(F.col("received_at"), F.col("tick_id"))
     latest = ticks.groupBy(*keys, "ts").agg(
-        F.max_by(F.struct("tick_id", "price", "volume", "received_at"),
-                 F.struct("received_at", "tick_id")).alias("t"))
-    return latest.select(*keys, "ts", "t.tick_id", "t.price", "t.volume", "t.received_at") \
-        .where(positive(F.col("price")))
+        F.max_by("tick_id", newest).alias("tick_id"),
+        F.max_by("price", newest).alias("price"),
+        F.max_by("volume", newest).alias("volume"),
+        F.max("received_at").alias("received_at"))
+    return latest.where(positive(F.col("price")))
 
 
 def resample_ohlcv(ticks: DataFrame, keys: Sequence[str] = SERIES_KEYS, time: str = "ts",
@@ -46,7 +49,8 @@ def resample_ohlcv(ticks: DataFrame, keys: Sequence[str] = SERIES_KEYS, time: st
     per map task and bucket.
     """
     b = bucket if bucket is not None else F.to_date(F.col(time))
-    order = F.struct(F.col(time), F.col(tiebreak))
+    is_ts = isinstance(ticks.schema[time].dataType, (T.TimestampType, T.TimestampNTZType))
+    order = order_key(F.col(time), F.col(tiebreak), time_is_timestamp=is_ts)
     return ticks.groupBy(*keys, b.alias(bucket_name)).agg(
         F.min_by(price, order).alias("open"),
         F.max(price).alias("high"),

@@ -50,3 +50,21 @@ def numbered(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, time: str = "date
              name: str = "row_index") -> DataFrame:
     """Row position within each series, from 0, in time order."""
     return df.withColumn(name, F.row_number().over(series_window(keys, time)) - 1)
+
+
+_ID_OFFSET = 2 ** 63
+_ID_SPAN = 10 ** 20
+
+
+def order_key(time: Column, tiebreak: Column, time_is_timestamp: bool = True) -> Column:
+    """One exact, orderable value for the pair ``(time, tiebreak)``.
+
+    ``time`` (a timestamp, as microseconds, or a whole number) is scaled by
+    ``10^20`` and the shifted 64-bit ``tiebreak`` is added, as a
+    ``decimal(38, 0)``.  Unlike a struct, a decimal is a fixed-size
+    aggregation buffer, so ``min_by`` / ``max_by`` on it run as hash
+    aggregations with map-side partial results.
+    """
+    t = F.unix_micros(time.cast("timestamp")) if time_is_timestamp else time.cast("long")
+    dec = "decimal(38,0)"
+    return t.cast(dec) * F.lit(str(_ID_SPAN)).cast(dec) + (tiebreak.cast(dec) + F.lit(str(_ID_OFFSET)).cast(dec))
