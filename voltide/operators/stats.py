@@ -14,6 +14,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltide.functions.normal import SQRT_2PI
 
@@ -32,32 +33,58 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float]
     """Exact quantiles ``(keys..., p, q)`` of ``value`` per key group.
 
     The values are range-partitioned and sorted once; ``monotonically
-    increasing ids`` give each row its position inside its partition, and
-    the counts per partition and group turn that into a global rank.
+    increasing ids`` give each row its position inside its partition.  The
+    counts per (partition, group) — at most partitions plus groups rows —
+    turn positions into global ranks on the driver, and one broadcast join
+    picks out just the order statistics the quantiles need.
     """
     keys = list(keys)
+    spark = long.sparkSession
     s = (long.select(*keys, value)
          .repartitionByRange(*keys, value)
          .sortWithinPartitions(*keys, value)
          .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_loc", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)))
-    parts = s.groupBy("_pid", *keys).agg(F.min("_loc").alias("_first"), F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    n = parts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    need = n.select(*keys, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")) \
-        .withColumn("_pos", F.col("p") * (F.col("_n") - 1)) \
-        .withColumn("_k0", F.floor("_pos").cast("long")) \
-        .withColumn("_k1", F.ceil("_pos").cast("long"))
-    wanted = need.select(*keys, F.explode(F.array_distinct(F.array("_k0", "_k1"))).alias("_rank")).distinct()
-    ranked = s.join(parts.select("_pid", *keys, "_first", "_offset"), ["_pid", *keys]) \
-        .select(*keys, value, (F.col("_offset") + F.col("_loc") - F.col("_first")).alias("_rank"))
-    picked = ranked.join(wanted, [*keys, "_rank"])
-    v0 = picked.select(*keys, F.col("_rank").alias("_k0"), F.col(value).alias("_v0"))
-    v1 = picked.select(*keys, F.col("_rank").alias("_k1"), F.col(value).alias("_v1"))
-    out = need.join(v0, [*keys, "_k0"]).join(v1, [*keys, "_k1"])
-    q = F.col("_v0") + (F.col("_pos") - F.col("_k0")) * (F.col("_v1") - F.col("_v0"))
-    return out.select(*keys, "p", F.when(F.col("_k0") == F.col("_k1"), F.col("_v0")).otherwise(q).alias("q"))
+         .withColumn("_loc", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
+         .persist())
+    try:
+        parts = s.groupBy("_pid", *keys).agg(F.min("_loc").alias("_first"), F.count(F.lit(1)).alias("_c")).collect()
+        groups: dict[tuple, list] = {}
+        for r in parts:
+            groups.setdefault(tuple(r[k] for k in keys), []).append((r["_pid"], r["_first"], r["_c"]))
+        need, wanted = [], set()
+        for g, chunks in groups.items():
+            chunks.sort()
+            n = sum(c for _, _, c in chunks)
+
+            def locate(rank: int, chunks=chunks) -> tuple[int, int]:
+                for pid, first, c in chunks:
+                    if rank < c:
+                        return pid, first + rank
+                    rank -= c
+                raise IndexError(rank)
+
+            for p in probs:
+                pos = float(p) * (n - 1)
+                k0, k1 = int(np.floor(pos)), int(np.ceil(pos))
+                a, b = locate(k0), locate(k1)
+                need.append((g, float(p), pos - k0, a, b))
+                wanted.update({(*a, *g), (*b, *g)})
+        key_fields = [long.schema[k] for k in keys]
+        wanted_schema = T.StructType([T.StructField("_pid", T.IntegerType()), T.StructField("_loc", T.LongType()),
+                                      *key_fields])
+        picks = {}
+        if wanted:
+            wdf = spark.createDataFrame(sorted(wanted, key=repr), wanted_schema)
+            for r in s.join(F.broadcast(wdf), ["_pid", "_loc", *keys]).select("_pid", "_loc", value).collect():
+                picks[(r["_pid"], r["_loc"])] = r[value]
+    finally:
+        s.unpersist()
+    rows = []
+    for g, p, frac, a, b in need:
+        v0, v1 = picks[a], picks[b]
+        rows.append((*g, p, v0 if a == b else v0 + frac * (v1 - v0)))
+    schema = T.StructType([*key_fields, T.StructField("p", T.DoubleType()), T.StructField("q", T.DoubleType())])
+    return spark.createDataFrame(rows, schema)
 
 
 def quantile_table(long: DataFrame, keys: Sequence[str], named: dict[str, float], value: str = "value") -> DataFrame:
@@ -76,15 +103,51 @@ def pearson(x: str, y: str) -> Column:
 
 
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(col_a, col_b, r)`` for every ordered pair of distinct columns from
-    one aggregation pass; ``r(a, b)`` and ``r(b, a)`` are the same value."""
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    agg = df.agg(*[pearson(a, b).alias(f"{a}|{b}") for a, b in pairs])
-    entries = []
-    for a, b in pairs:
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"`{a}|{b}`").alias("r")))
-        entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"`{a}|{b}`").alias("r")))
-    return agg.select(F.inline(F.array(*entries)))
+    """``(col_a, col_b, r)`` for every ordered pair of distinct columns.
+
+    Pearson over rows where both are non-null; NULL with fewer than two
+    such rows or zero variance.  A first pass finds means and null counts;
+    the second sums products of values shifted by those means (the
+    correlation does not depend on the shift, and shifting avoids
+    cancellation).  Without nulls that is one sum per pair; with nulls each
+    pair also sums its own complete rows.  ``r(a, b)`` and ``r(b, a)`` are
+    the same value.
+    """
+    cols = list(columns)
+    k = len(cols)
+    first = df.agg(F.count(F.lit(1)).alias("n"), *[F.count(c).alias(f"c{i}") for i, c in enumerate(cols)],
+                   *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    n = first["n"]
+    mean = [first[f"m{i}"] or 0.0 for i in range(k)]
+    z = [F.col(c).cast("double") - F.lit(mean[i]) for i, c in enumerate(cols)]
+    complete = all(first[f"c{i}"] == n for i in range(k))
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    if complete:
+        exprs = [F.sum(z[i] * z[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+        exprs += [F.sum(z[i]).alias(f"s{i}") for i in range(k)]
+        r = df.agg(*exprs).first()
+        stats = {}
+        for i, j in pairs:
+            stats[(i, j)] = (n, r[f"s{i}"], r[f"s{j}"], r[f"p{i}_{i}"], r[f"p{j}_{j}"], r[f"p{i}_{j}"])
+    else:
+        exprs = []
+        for i, j in pairs:
+            both = z[i].isNotNull() & z[j].isNotNull()
+            zi, zj = F.when(both, z[i]), F.when(both, z[j])
+            exprs += [F.count(zi).alias(f"n{i}_{j}"), F.sum(zi).alias(f"a{i}_{j}"), F.sum(zj).alias(f"b{i}_{j}"),
+                      F.sum(zi * zi).alias(f"aa{i}_{j}"), F.sum(zj * zj).alias(f"bb{i}_{j}"),
+                      F.sum(zi * zj).alias(f"ab{i}_{j}")]
+        r = df.agg(*exprs).first()
+        stats = {(i, j): tuple(r[f"{p}{i}_{j}"] for p in ("n", "a", "b", "aa", "bb", "ab")) for i, j in pairs}
+    rows = []
+    for (i, j), (m, sa, sb, saa, sbb, sab) in stats.items():
+        value = None
+        if m and m >= 2:
+            va, vb = saa - sa * sa / m, sbb - sb * sb / m
+            if va > 0 and vb > 0:
+                value = float(min(1.0, max(-1.0, (sab - sa * sb / m) / np.sqrt(va * vb))))
+        rows += [(cols[i], cols[j], value), (cols[j], cols[i], value)]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def gram_matrix(df: DataFrame, columns: Sequence[str], centred: bool = False) -> tuple[np.ndarray, int]:

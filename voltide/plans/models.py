@@ -28,6 +28,7 @@ from voltide.plans import training
 from voltide.sources.artifacts import save_artifact
 from voltide.sources.store import default_store
 from voltide.sources.tables import read_table
+from voltide.session import cached
 
 KEYS = (*SERIES_KEYS, "date")
 REPORT_SCHEMA = "model string, stage string, params string, n bigint, rmse double, mae double, r2 double"
@@ -37,18 +38,21 @@ def _store(spark: SparkSession, store: str | None) -> str:
     return store or default_store(spark)
 
 
-def scaled_table(spark: SparkSession, root: str):
-    """Standardised feature table with split, and the fitted scaler."""
-    scaler = training.fitted_scaler(spark, root)
-    return scaler.transform(training.split_features(spark, root)), scaler
+def scaled_table(spark: SparkSession, root: str, keep: DataFrame | None = None):
+    """Standardised feature table with split, and the fitted scaler (fitted
+    on the train rows of ``keep`` when a cached split table is given)."""
+    split = keep if keep is not None else training.split_features(spark, root)
+    scaler = fit_scaler(split.where(F.col("split") == "train"), FEATURE_TABLE_NUMERIC)
+    return scaler.transform(split), scaler
 
 
 # ------------------------------------------------------------ linear models
 
 def linear_least_squares(spark: SparkSession, root: str) -> DataFrame:
     """OLS of the standardised target on the standardised features (train rows)."""
-    data, _ = scaled_table(spark, root)
-    m = M.moments(data.where(F.col("split") == "train"), FEATURES, TARGET)[None]
+    with cached(training.split_features(spark, root)) as split:
+        data, _ = scaled_table(spark, root, split)
+        m = M.moments(data.where(F.col("split") == "train"), FEATURES, TARGET)[None]
     fit = M.ols(m)
     terms = ["intercept", *FEATURES]
     coefs = [None] * len(terms) if fit is None else [fit[0], *map(float, fit[1])]
@@ -94,10 +98,11 @@ def _score_linear(rows: DataFrame, fits: list[tuple[float, float, np.ndarray]])
 
 def lasso_path(spark: SparkSession, root: str, alphas: tuple[float, ...] = M.LASSO_ALPHAS) -> DataFrame:
     """Lasso coefficients over ten penalties, each scored on validation rows."""
-    data, _ = scaled_table(spark, root)
-    m = M.moments(data.where(F.col("split") == "train"), FEATURES, TARGET)[None]
-    fits = [(a, *M.lasso(m, a)) for a in alphas]
-    scores = _score_linear(data.where(F.col("split") == "validation"), fits)
+    with cached(training.split_features(spark, root)) as split:
+        data, _ = scaled_table(spark, root, split)
+        m = M.moments(data.where(F.col("split") == "train"), FEATURES, TARGET)[None]
+        fits = [(a, *M.lasso(m, a)) for a in alphas]
+        scores = _score_linear(data.where(F.col("split") == "validation"), fits)
     best = min(range(len(fits)), key=lambda i: (scores[i][1] if scores[i][1] is not None else np.inf,
                                                 -(scores[i][2] if scores[i][2] is not None else -np.inf)))
     rows = []
@@ -115,7 +120,8 @@ def lasso_fold_trials(spark: SparkSession, root: str, alphas: tuple[float, ...]
     candidates are scored on all test blocks in one more pass.  Returns the
     trial rows, the chosen alpha and the train moments.
     """
-    data, _ = scaled_table(spark, root)
+    split = training.split_features(spark, root).persist()
+    data, _ = scaled_table(spark, root, split)
     train = data.where(F.col("split") == "train")
     folds = splits.time_series_folds(train, k)
     per_fold = M.moments(folds.where(F.col("role") == "train"), FEATURES, TARGET, group="fold")
@@ -145,7 +151,9 @@ def lasso_fold_trials(spark: SparkSession, root: str, alphas: tuple[float, ...]
     chosen = min(means, key=lambda a: (means[a][0], a))
     for a, (rm, ma, r2) in means.items():
         trials.append({"alpha": a, "fold": -1, "rmse": rm, "mae": ma, "r2": r2})
-    return trials, chosen, M.moments(train, FEATURES, TARGET)[None]
+    train_moments = M.moments(train, FEATURES, TARGET)[None]
+    split.unpersist()
+    return trials, chosen, train_moments
 
 
 def time_fold_grid_search(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar days, runtime re-planning
 # (coalescing, skew splitting) and Arrow for the few pandas hand-offs.
@@ -47,3 +50,21 @@ def store_root(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+@contextmanager
+def cached(df: DataFrame):
+    """Keep ``df`` in memory (spilling to disk) while a job reads it several
+    times; released when the block ends."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and return it read back from the shared checkpoint
+    folder, so inputs cached for it can be released and its lineage is cut."""
+    store_root(df.sparkSession)
+    return df.checkpoint(eager=True)
