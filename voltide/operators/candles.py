@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltide.operators.series import SERIES_KEYS, order_key, positive
+from voltide.operators.series import SERIES_KEYS, order_key, pick_by, positive
 
 MS_PER_DAY = 86_400_000
 
@@ -108,6 +108,5 @@ def newest_fetch_per_day(candles: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     """One candle per series and day: the page fetched last wins, then the
     larger ``page_id``; a candle is never merged from several pages."""
     cols = [c for c in candles.columns if c not in (*keys, time)]
-    top = candles.groupBy(*keys, time).agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("c"))
-    return top.select(*keys, time, *[F.col(f"c.{c}").alias(c) for c in cols])
+    newest = order_key(F.col("fetched_at"), F.col("page_id"))
+    return pick_by(candles, [*keys, time], cols, newest).select(*keys, time, *cols)

@@ -68,3 +68,14 @@ def order_key(time: Column, tiebreak: Column, time_is_timestamp: bool = True) ->
     t = F.unix_micros(time.cast("timestamp")) if time_is_timestamp else time.cast("long")
     dec = "decimal(38,0)"
     return t.cast(dec) * F.lit(str(_ID_SPAN)).cast(dec) + (tiebreak.cast(dec) + F.lit(str(_ID_OFFSET)).cast(dec))
+
+
+def pick_by(df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Column,
+            largest: bool = True) -> DataFrame:
+    """One row per key: ``columns`` of the row with the largest (or
+    smallest) ``order``.  ``order`` must be a single orderable value that is
+    unique within a key (such as :func:`order_key`), so every column comes
+    from the same row; each pick is a hash aggregation with map-side
+    partial results."""
+    pick = F.max_by if largest else F.min_by
+    return df.groupBy(*keys).agg(*[pick(c, order).alias(c) for c in columns])

@@ -63,8 +63,9 @@ def ewma_std(
     block's total carries in, aged by ``(1 - a)^block``.  Older blocks weigh
     less than ``(1 - a)^block`` (about 1e-45 for span 5) relative to the
     current row and vanish in double precision.  Values are shifted by the
-    series mean, which leaves the variance unchanged and keeps the one-pass
-    sums free of cancellation.  Every step is a window sum or an arithmetic
+    series' first value, which leaves the variance unchanged, keeps the
+    one-pass sums well conditioned and, being known from the first row on,
+    keeps every result independent of later rows.  Every step is a window sum or an arithmetic
     expression, so the work per row is constant and runs in generated code.
     """
     decay = 1.0 - 2.0 / (span + 1.0)
@@ -76,7 +77,8 @@ def ewma_std(
     prev_block = Window.partitionBy(*keys).orderBy(t["blk"]).rangeBetween(-1, -1)
     staged = (
         df.withColumn(t["pos"], F.row_number().over(by_time) - 1)
-        .withColumn(t["c"], F.avg(F.when(present, F.col(x))).over(Window.partitionBy(*keys)))
+        .withColumn(t["c"], F.first(F.when(present, F.col(x)), ignorenulls=True).over(
+            Window.partitionBy(*keys).orderBy(time).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
         .withColumn(t["n"], F.count(F.when(present, F.lit(1))).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn(t["blk"], F.floor(F.col(t["pos"]) / block))
         .withColumn(t["off"], F.col(t["pos"]) - F.col(t["blk"]) * block)

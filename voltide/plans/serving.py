@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltide.functions.normal import Z95, two_sided_z
 from voltide.operators import align
 from voltide.operators import evaluation as ev
-from voltide.operators.series import SERIES_KEYS
+from voltide.operators.series import SERIES_KEYS, order_key, pick_by
 from voltide.plans.panel import load_panel, panel_volatility
 from voltide.sources import feeds
 from voltide.sources.tables import read_table
@@ -18,9 +18,9 @@ GROUP = ("kind", "model_version")
 
 def first_served(served: DataFrame) -> DataFrame:
     """One served row per request and kind: the earliest served."""
-    top = served.groupBy("request_id", "kind").agg(
-        F.min_by(F.struct(*served.columns), F.struct("served_at", "prediction_id")).alias("s"))
-    return top.select("s.*")
+    earliest = order_key(F.col("served_at"), F.col("prediction_id"))
+    cols = [c for c in served.columns if c not in ("request_id", "kind")]
+    return pick_by(served, ["request_id", "kind"], cols, earliest, largest=False).select(*served.columns)
 
 
 def realised_lookup(vol: DataFrame, since) -> DataFrame:
@@ -92,8 +92,8 @@ def daily_residuals(spark: SparkSession, root: str) -> DataFrame:
     """One residual per series, kind and day: the smallest prediction id's."""
     r = served_residuals(spark, root)
     keys = ["venue", "symbol", "kind", "as_of_date"]
-    top = r.groupBy(*keys).agg(F.min_by(F.struct(*r.columns), "prediction_id").alias("r"))
-    return top.select("r.*")
+    cols = [c for c in r.columns if c not in keys]
+    return pick_by(r, keys, cols, F.col("prediction_id"), largest=False).select(*r.columns)
 
 
 def residual_acf(spark: SparkSession, root: str, max_lag: int = 40) -> DataFrame:

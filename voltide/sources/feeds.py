@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltide.operators.candles import day_of_epoch_ms, resample_ohlcv
-from voltide.operators.series import positive
+from voltide.operators.series import order_key, pick_by, positive
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -47,10 +47,9 @@ def chart_ticks(pages: DataFrame) -> DataFrame:
     prices = points("prices", "price")
     volumes = points("total_volumes", "volume").select("page_id", "ms", "volume")
     paired = prices.join(volumes, ["page_id", "ms"], "inner")
-    winner = paired.groupBy("coin", "vs_currency", "ms").agg(
-        F.max_by(F.struct("price", "volume", "page_id"), F.struct("fetched_at", "page_id")).alias("t"))
-    return winner.select("coin", "vs_currency", "ms", "t.price", "t.volume", "t.page_id") \
-        .where(positive(F.col("price")))
+    newest = order_key(F.col("fetched_at"), F.col("page_id"))
+    winner = pick_by(paired, ["coin", "vs_currency", "ms"], ["price", "volume", "page_id"], newest)
+    return winner.where(positive(F.col("price")))
 
 
 def chart_daily_ohlcv(pages: DataFrame) -> DataFrame:
@@ -89,10 +88,8 @@ def parse_sentiment(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def daily_sentiment(readings: DataFrame) -> DataFrame:
     """One reading per index and day: latest fetched, then larger id."""
-    top = readings.groupBy("index_name", "date").agg(
-        F.max_by(F.struct("value", "value_classification", "reading_id"),
-                 F.struct("fetched_at", "reading_id")).alias("r"))
-    return top.select("index_name", "date", "r.value", "r.value_classification", "r.reading_id")
+    newest = order_key(F.col("fetched_at"), F.col("reading_id"))
+    return pick_by(readings, ["index_name", "date"], ["value", "value_classification", "reading_id"], newest)
 
 
 def sentiment_series(feed: DataFrame, index_name: str = "crypto_fear_greed") -> DataFrame:
@@ -134,9 +131,10 @@ def daily_trend(lines: DataFrame) -> DataFrame:
     """One value per keyword and day; the earliest shard wins overlaps.
     Shards are not rescaled against each other."""
     pts = trend_points(lines)
-    top = pts.groupBy("keyword", "date").agg(
-        F.min_by(F.struct("interest", "shard"), F.struct("year", "half", "shard", "line_no")).alias("t"))
-    return top.select("keyword", "date", "t.interest", "t.shard")
+    # A keyword's shards are named by year and half, so (year, half, line)
+    # orders its rows uniquely.
+    earliest = (F.col("year").cast("long") * 10 + F.col("half")) * F.lit(10 ** 10) + F.col("line_no")
+    return pick_by(pts, ["keyword", "date"], ["interest", "shard"], earliest, largest=False)
 
 
 def trend_keyword(search_term: Column) -> Column:
@@ -167,13 +165,14 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     norm = requests.select(
         "request_id", "venue", F.upper(strip_ws(F.col("symbol"))).alias("symbol_norm"),
         "as_of", parse_iso_date(F.col("as_of")).alias("as_of_date"), "requested_at", "client")
+    norm = norm.withColumn("_order", order_key(F.col("requested_at"), F.col("request_id")))
     first = norm.where(F.col("as_of_date").isNotNull()).groupBy("venue", "symbol_norm", "as_of_date").agg(
-        F.min(F.struct("requested_at", "request_id")).alias("first"))
+        F.min("_order").alias("_first"))
     flagged = norm.join(first, ["venue", "symbol_norm", "as_of_date"], "left")
     reason = (
         F.when(F.col("as_of").isNull(), "missing_date")
         .when(F.col("as_of_date").isNull(), "bad_date")
-        .when(F.col("first.request_id") != F.col("request_id"), "retry")
+        .when(F.col("_first") != F.col("_order"), "retry")
     )
     return flagged.select(
         "request_id", "venue", "symbol_norm", "as_of_date",
