@@ -10,8 +10,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, LinearRegression, \
-    RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from voltide.plans import training
 from voltide.sources.artifacts import save_artifact
 from voltide.sources.store import default_store
 from voltide.sources.tables import read_table
-from voltide.session import cached
+from voltide.session import cached, materialize
 
 KEYS = (*SERIES_KEYS, "date")
 REPORT_SCHEMA = "model string, stage string, params string, n bigint, rmse double, mae double, r2 double"
@@ -392,38 +391,47 @@ def sequence_regressor(spark: SparkSession, root: str, window: int = 20) -> Data
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+# E[ln(chi-squared with 1 degree of freedom)] = digamma(1/2) + ln 2: the
+# offset between the mean log squared residual and the log variance.
+LOG_CHI2_1_MEAN = -1.2703628454614782
+
+
 def distributional_forecast(spark: SparkSession, root: str, target: float = 0.95) -> DataFrame:
     """Next-day volatility as ``N(mu, sigma)`` per validation and test row.
 
-    A boosted mean model is fitted on training rows; a gamma GLM with log
-    link models the squared held-out residuals on validation rows as the
-    variance; the interval factor is calibrated on validation rows.
+    A boosted mean model is fitted on training rows.  The variance model
+    regresses the log squared held-out residual (validation rows) on the
+    features; for normal errors ``E[ln r^2] = ln sigma^2 + E[ln chi2_1]``, so
+    ``sigma^2 = exp(prediction - E[ln chi2_1])``.  The interval factor is
+    then calibrated on the validation rows.
     """
     s = training.split_features(spark, root)
     pairs = splits.next_in_split(s)
     scaler = fit_scaler(pairs.where(F.col("split") == "train"), [*FEATURES, "target_next"])
     data = scaler.transform(pairs, [*FEATURES, "target_next"]).withColumn("label", F.col("target_next"))
     vec = M.assemble(data, FEATURES).persist()
-    mean_model = make_gbt(GBT_GRID[0]).fit(vec.where(F.col("split") == "train"))
-    held = mean_model.transform(vec.where(F.col("split") != "train")) \
-        .withColumn("mu", scaler.inverse(F.col("prediction"), "target_next")) \
-        .withColumn("actual", scaler.inverse(F.col("label"), "target_next"))
-    held = held.withColumn("r2_obs", F.greatest((F.col("actual") - F.col("mu")) ** 2, F.lit(1e-12)))
-    glm = GeneralizedLinearRegression(family="gamma", link="log", featuresCol="features", labelCol="r2_obs",
-                                      regParam=1e-3, maxIter=100)
-    val = held.where(F.col("split") == "validation").drop("prediction")
-    scale_model = glm.fit(val)
-    out = scale_model.transform(held.drop("prediction")).withColumn(
-        "sigma", F.greatest(F.sqrt("prediction"), F.lit(1e-6)))
-    cal = ev.calibrate_scale(out.where(F.col("split") == "validation").withColumn("_g", F.lit(1)), ["_g"],
-                             target=target).first()
-    factor = float(cal["factor"]) if cal else 1.0
-    res = out.select(*KEYS, "split", "target_date", "actual", "mu", "sigma",
-                     F.lit(factor).alias("factor"),
-                     (F.col("mu") - F.lit(Z95 * factor) * F.col("sigma")).alias("low"),
-                     (F.col("mu") + F.lit(Z95 * factor) * F.col("sigma")).alias("high"))
-    vec.unpersist()
-    return res
+    try:
+        mean_model = make_gbt(GBT_GRID[0]).fit(vec.where(F.col("split") == "train"))
+        held = mean_model.transform(vec.where(F.col("split") != "train")) \
+            .withColumn("mu", scaler.inverse(F.col("prediction"), "target_next")) \
+            .withColumn("actual", scaler.inverse(F.col("label"), "target_next")).drop("prediction")
+        held = held.withColumn("log_r2", F.ln(F.greatest((F.col("actual") - F.col("mu")) ** 2, F.lit(1e-18))))
+        var_model = LinearRegression(featuresCol="features", labelCol="log_r2", regParam=1e-2, elasticNetParam=0.0,
+                                     solver="normal").fit(held.where(F.col("split") == "validation"))
+        out = var_model.transform(held).withColumn(
+            "sigma", F.greatest(F.sqrt(F.exp(F.col("prediction") - F.lit(LOG_CHI2_1_MEAN))), F.lit(1e-9)))
+        out = out.select(*KEYS, "split", "target_date", "actual", "mu", "sigma").persist()
+        cal = ev.calibrate_scale(out.where(F.col("split") == "validation").withColumn("_g", F.lit(1)), ["_g"],
+                                 target=target).first()
+        factor = float(cal["factor"]) if cal else 1.0
+        res = out.select(*KEYS, "split", "target_date", "actual", "mu", "sigma", F.lit(factor).alias("factor"),
+                         (F.col("mu") - F.lit(Z95 * factor) * F.col("sigma")).alias("low"),
+                         (F.col("mu") + F.lit(Z95 * factor) * F.col("sigma")).alias("high"))
+        result = materialize(res)
+        out.unpersist()
+        return result
+    finally:
+        vec.unpersist()
 
 
 # ----------------------------------------------------- scoring and retraining
