@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from voltide.sources.store import qualify
+
 
 def save_artifact(spark: SparkSession, store: str, name: str, metadata: dict, model=None) -> str:
     """Save ``metadata`` (and an MLlib ``model``) as a new version; returns its path."""
@@ -23,7 +25,7 @@ def save_artifact(spark: SparkSession, store: str, name: str, metadata: dict, mo
     if model is not None:
         model.write().save(f"{path}/model")
     spark.createDataFrame([(json.dumps(meta, default=str),)], "value string").coalesce(1).write.text(f"{path}/meta")
-    return path
+    return qualify(spark, path)
 
 
 def load_metadata(spark: SparkSession, path: str) -> dict:

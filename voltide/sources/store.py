@@ -31,6 +31,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of a path (scheme included), as listings report it."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def write_version(df: DataFrame, store: str, name: str, partition_by: Sequence[str] = (),
                   fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of table ``name`` and return its path."""
@@ -40,7 +46,7 @@ def write_version(df: DataFrame, store: str, name: str, partition_by: Sequence[s
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return path
+    return qualify(df.sparkSession, path)
 
 
 def committed_versions(spark: SparkSession, store: str, name: str) -> list[str]:
