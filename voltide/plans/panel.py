@@ -13,6 +13,7 @@ from voltide.operators.features import serving_features as _serving_features
 from voltide.operators.features import training_features as _training_features
 from voltide.operators.series import SERIES_KEYS, distinct_rows, series_window
 from voltide.operators.volatility import ewma_std, forward_std, log_return
+from voltide.sources.store import default_store, save_and_reload
 from voltide.sources.tables import read_table
 
 PANEL_COLUMNS = ("venue", "symbol", "date", "open", "high", "low", "close", "volume", "fg_index", "trend")
@@ -51,9 +52,14 @@ def forward_volatility(spark: SparkSession, root: str, horizons: tuple[int, ...]
     return wide.select(*SERIES_KEYS, "date", F.inline("h"))
 
 
-def training_features(spark: SparkSession, root: str) -> DataFrame:
-    """Features and EWMA target per series, incomplete rows dropped."""
-    return _training_features(load_panel(spark, root))
+def training_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Features and EWMA target per series, incomplete rows dropped.
+
+    The table is written keyed by series and date (rows clustered by series
+    and sorted by date within each file) and returned as read back.
+    """
+    feats = _training_features(load_panel(spark, root)).sortWithinPartitions(*SERIES_KEYS, "date")
+    return save_and_reload(feats, store or default_store(spark), "training_features")
 
 
 def serving_features(spark: SparkSession, root: str) -> DataFrame:
