@@ -290,15 +290,22 @@ RF_GRID = ({"maxDepth": 4, "numTrees": 100, "featureSubsetStrategy": "3"},
            {"maxDepth": 8, "numTrees": 150, "featureSubsetStrategy": "7"})
 
 
+# Per-task memory for tree node statistics: nine features need little, and a
+# small budget keeps many concurrent tasks within an executor's heap.
+TREE_MEMORY_MB = 32
+
+
 def make_gbt(p: dict) -> GBTRegressor:
-    return GBTRegressor(featuresCol="features", labelCol="label", seed=42, maxBins=64, **p)
+    return GBTRegressor(featuresCol="features", labelCol="label", seed=42, maxBins=64,
+                        maxMemoryInMB=TREE_MEMORY_MB, **p)
 
 
 def make_rf(p: dict) -> RandomForestRegressor:
-    return RandomForestRegressor(featuresCol="features", labelCol="label", seed=42, maxBins=64, **p)
+    return RandomForestRegressor(featuresCol="features", labelCol="label", seed=42, maxBins=64,
+                                 maxMemoryInMB=TREE_MEMORY_MB, **p)
 
 
-def _model_report(spark, root, name, make, grid, label_fn=None, parallelism=4) -> DataFrame:
+def _model_report(spark, root, name, make, grid, label_fn=None, parallelism=2) -> DataFrame:
     """Tune on time folds of the train rows, refit the best on all train
     rows, and score validation and test rows in volatility units."""
     data, scaler = scaled_table(spark, root)
