@@ -1,4 +1,4 @@
-"""The series contract shared by all operators.
+"""The series convention shared by all operators.
 
 A series is the set of rows sharing the key columns (``venue``, ``symbol``
 for market data) ordered by a time column.  Every windowed operator
