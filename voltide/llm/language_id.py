@@ -35,7 +35,7 @@ _FOLD = np.array([b | 0x20 if _LETTERS[b] else b if b >= 0x80 else 0x20 for b in
 def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Packed 4-byte n-grams with at least two letter bytes in a row at their start, and the row of each."""
     if len(data) < 4:
-        return np.zeros(0, np.uint32), np.zeros(0, int)
+        return np.zeros(0, np.uint32), np.zeros(len(offsets), int)
     b = _FOLD[data]
     grams = b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:]
     fits = (b[1:-2] != 0x20) & (b[2:-1] != 0x20)

@@ -200,12 +200,12 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", d
             .select(F.col("doc").alias(doc_id), "text_key", "base", F.coalesce("terms", F.array()).alias("terms")))
 
 
-def sanitise(text: str | None, base: list, terms: list) -> str | None:
+def sanitise(text: str | None, base: list | None, terms: list | None) -> str | None:
     """``text`` with entities replaced by their kind, disclosing words by ``<word>``, and words to remove left out."""
     if text is None:
         return None
     out, at = [], 0
-    for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in [*base, *terms]):
+    for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in [*(base or []), *(terms or [])]):
         if start >= at:
             out += [text[at:start], {"generalise": "<word>", "remove": ""}.get(kind, f"<{kind}>")]
         at = max(at, end)
@@ -218,7 +218,7 @@ def sanitised_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     found = found.select(F.col(doc_id).alias("__doc"), F.col("text_key").alias("__key"), F.col("base").alias("__base"), F.col("terms").alias("__terms"))
     cleaned = F.udf(sanitise, "string")(F.col(text), F.col("__base"), F.col("__terms"))
     return (docs.join(found, F.col(doc_id).eqNullSafe(F.col("__doc")) & (F.xxhash64(text) == F.col("__key")), "left")
-            .withColumn(text, F.when(F.col("__base").isNull(), F.col(text)).otherwise(cleaned)).select(*docs.columns))
+            .withColumn(text, cleaned).select(*docs.columns))
 
 
 def document_personal_data(spark: SparkSession, data: str) -> DataFrame:

@@ -98,7 +98,8 @@ def _with_difference(docs: DataFrame, model: ToxicityModel, text: str) -> DataFr
             for _, _, data, offsets in text_slices(batch.column("__text")):
                 words, first = word_hashes(data, offsets, ALPHANUMERIC)
                 sums = np.concatenate([[0], np.cumsum(shared.value.of(words))])[first]
-                means.append(np.diff(sums) / np.maximum(np.diff(first), 1))
+                n = np.diff(first)
+                means.append(np.where(n > 0, np.diff(sums) / np.maximum(n, 1), shared.value.other_difference))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.concatenate([*means, []]))],
                                              [*batch.schema.names[1:], "difference"])
 
@@ -161,7 +162,7 @@ def train_toxicity_model(labelled: DataFrame, doc_id: str = "doc_id", text: str
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.7) -> DataFrame:
     """``docs`` without its text column, with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
 
-    Null texts, and texts without words, count as a difference of 0.
+    Null texts, and texts without words, score like texts of rare words only.
     """
     scored = _with_difference(docs, model, text)
     curve = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("difference") + F.lit(model.intercept))))
