@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltide.functions.normal import Z95, gaussian_crps, gaussian_nll
+from voltide.operators.stats import pearson
 
 
 def regression_metrics(df: DataFrame, group: Sequence[str], actual: str = "actual",
@@ -109,7 +110,7 @@ def direction_metrics(df: DataFrame, group: Sequence[str], order_keys: Sequence[
     d = df.withColumn("_da", a - F.lag(a).over(w)).withColumn("_dp", p - F.lag(p).over(w))
     return d.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr(predicted, actual).alias("corr"),
+        pearson(predicted, actual).alias("corr"),
         F.avg((F.signum(p) == F.signum(a)).cast("double")).alias("level_agree"),
         F.avg(F.when(F.col("_da").isNotNull() & F.col("_dp").isNotNull(),
                      (F.signum("_dp") == F.signum("_da")).cast("double"))).alias("change_agree"),

@@ -99,7 +99,7 @@ def pearson(x: str, y: str) -> Column:
     fewer than two rows or zero variance (never NaN)."""
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xs, ys = F.when(both, F.col(x)), F.when(both, F.col(y))
-    return F.when((F.var_samp(xs) > 0) & (F.var_samp(ys) > 0), F.corr(xs, ys))
+    return F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
 
 
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -172,9 +172,16 @@ def gram_matrix(df: DataFrame, columns: Sequence[str], centred: bool = False) ->
 
 def variance_inflation(df: DataFrame, columns: Sequence[str], centred: bool = False) -> list[tuple[str, float | None]]:
     """``vif_i = G_ii * inv(G)_ii`` with ``G = X'X``; all NULL when ``G`` is
-    singular.  Without centring this is the uncentred VIF (no constant)."""
+    singular.  Without centring this is the uncentred VIF (no constant).
+
+    ``G`` is first scaled to a unit diagonal, which leaves the result as it
+    is and lets columns of very different magnitudes count alike."""
     g, n = gram_matrix(df, columns, centred)
-    if n == 0 or np.linalg.matrix_rank(g) < len(columns):
+    if n == 0 or (np.diag(g) <= 0).any():
+        return [(c, None) for c in columns]
+    size = np.sqrt(np.diag(g))
+    g = g / np.outer(size, size)
+    if np.linalg.matrix_rank(g) < len(columns):
         return [(c, None) for c in columns]
     inv = np.linalg.inv(g)
     return [(c, float(g[i, i] * inv[i, i])) for i, c in enumerate(columns)]
@@ -196,7 +203,7 @@ def kernel_density(df: DataFrame, group: str, value: str, points: int = 100) ->
     if points > 1:
         grid[-1] = hi
     stats = vals.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(value).alias("_s"))
-    bw = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
+    bw = stats.withColumn("_h", F.when(F.col("_s") > 0, F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
     j = vals.join(bw.select(group, "_h"), group)
     sums = j.groupBy(group).agg(*[
         F.sum(F.exp(-0.5 * F.pow((F.lit(x) - F.col(value)) / F.col("_h"), 2))).alias(f"d{g}")

@@ -8,9 +8,11 @@ table; scores are reported in volatility units unless stated otherwise.
 from __future__ import annotations
 
 import json
+import zlib
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel,
+                                   RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ from voltide.operators import regimes as R
 from voltide.operators import splits
 from voltide.operators.features import FEATURE_TABLE_NUMERIC, FEATURES, TARGET
 from voltide.operators.features import training_features as _training_features
-from voltide.operators.scaling import fit_scaler
+from voltide.operators.scaling import Scaler, fit_scaler
 from voltide.operators.series import SERIES_KEYS, distinct_rows
 from voltide.plans import training
-from voltide.sources.artifacts import save_artifact
+from voltide.sources.artifacts import latest_artifact, load_metadata, save_artifact
 from voltide.sources.store import default_store
 from voltide.sources.tables import read_table
 from voltide.session import cached, materialize
@@ -189,13 +191,14 @@ def regime_kmeans(spark: SparkSession, root: str, k: int = 8, seed: int = 42, st
     """Eight market regimes over the standardised panel; the scaler and
     centroids are saved with feature names and fit time."""
     regimes, assigned = regime_fit(spark, root, k, seed)
-    save_artifact(spark, _store(spark, store), "regimes", json.loads(regimes.to_json()))
+    save_artifact(spark, _store(spark, store), _named("regimes", root), json.loads(regimes.to_json()))
     return assigned.select(*KEYS, "cluster")
 
 
 def regime_profile(spark: SparkSession, root: str, k: int = 8, seed: int = 42) -> DataFrame:
     """Members and mean standardised values of each regime."""
-    _, assigned = regime_fit(spark, root, k, seed)
+    panel = distinct_rows(read_table(spark, root, "panel_history"))
+    assigned = stored_regimes(spark, root, k=k, seed=seed).assign(R.regime_rows(panel))
     return assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("rows"), *[F.avg(f"z_{c}").alias(c) for c in R.REGIME_COLUMNS])
 
@@ -203,7 +206,7 @@ def regime_profile(spark: SparkSession, root: str, k: int = 8, seed: int = 42) -
 def assign_regime(spark: SparkSession, root: str, k: int = 8, seed: int = 42) -> DataFrame:
     """Serving rows mapped to the nearest stored regime centroid."""
     from voltide.plans.panel import serving_features
-    regimes, _ = regime_fit(spark, root, k, seed)
+    regimes = stored_regimes(spark, root, k=k, seed=seed)
     return regimes.assign(serving_features(spark, root)).select(*KEYS, "cluster", "distance")
 
 
@@ -443,69 +446,117 @@ def distributional_forecast(spark: SparkSession, root: str, target: float = 0.95
 
 # ----------------------------------------------------- scoring and retraining
 
-def fit_volatility_models(spark: SparkSession, root: str, params: dict | None = None):
-    """Nowcast (same-day target) and forecast (next-day target) boosted
-    models with their validation residual deviation, trained on the
-    standardised feature table."""
-    p = params or GBT_GRID[0]
-    s = training.split_features(spark, root)
-    scaler = fit_scaler(s.where(F.col("split") == "train"), FEATURE_TABLE_NUMERIC)
-    now = M.assemble(scaler.transform(s).withColumn("label", F.col(TARGET)), FEATURES)
-    pairs = splits.next_in_split(s)
-    nxt = M.assemble(scaler.transform(pairs, FEATURES).withColumn(
-        "label", (F.col("target_next") - F.lit(scaler.mean[TARGET])) / F.lit(scaler.scale[TARGET])), FEATURES)
-    out = {}
-    for kind, df in (("nowcast", now), ("forecast", nxt)):
-        model = make_gbt(p).fit(df.where(F.col("split") == "train"))
-        res = model.transform(df.where(F.col("split") == "validation")).select(
-            F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("s")).first()["s"]
-        out[kind] = (model, float(res or 0.0) * scaler.scale[TARGET])
-    return scaler, out
-
-
-def batch_volatility_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Same-day and next-day volatility with 95% intervals for every
-    accepted request whose series has a panel row on the as-of day."""
-    from voltide.operators.features import serving_features as _serving
-    from voltide.sources import feeds
-    reqs = feeds.accepted_requests(read_table(spark, root, "score_requests"))
-    panel = distinct_rows(read_table(spark, root, "panel_history"))
-    feats = _serving(panel).withColumnRenamed("date", "as_of_date")
-    rows = reqs.join(feats, ["venue", "symbol", "as_of_date"])
-    scaler, models = fit_volatility_models(spark, root)
-    vec = M.assemble(scaler.transform(rows, FEATURES), FEATURES)
-    outs = []
-    for kind, (model, sigma) in models.items():
-        p = model.transform(vec).select(
-            "request_id", "venue", "symbol", "as_of_date", F.lit(kind).alias("kind"),
-            scaler.inverse(F.col("prediction"), TARGET).alias("volatility"), F.lit(sigma).alias("sigma"))
-        outs.append(p)
-    res = outs[0].unionByName(outs[1])
-    return res.select("request_id", "venue", "symbol", "as_of_date", "kind", "volatility",
-                      (F.col("volatility") - Z95 * F.col("sigma")).alias("low"),
-                      (F.col("volatility") + Z95 * F.col("sigma")).alias("high"))
+def _named(name: str, root: str) -> str:
+    """Artifacts fitted on different landed folders are kept apart."""
+    return f"{name}-{zlib.crc32(root.encode()):08x}"
+
+
+def stored_regimes(spark: SparkSession, root: str, store: str | None = None, k: int = 8, seed: int = 42) -> R.Regimes:
+    """The newest saved regime model; fitted and saved first if there is none."""
+    store = _store(spark, store)
+    path = latest_artifact(spark, store, _named("regimes", root))
+    if path is None:
+        regime_kmeans(spark, root, k, seed, store)
+        path = latest_artifact(spark, store, _named("regimes", root))
+    return R.Regimes.from_json(json.dumps(load_metadata(spark, path)))
+
+
+def regime_indicators(rows: DataFrame, regimes: R.Regimes) -> tuple[DataFrame, list[str]]:
+    """``rows`` with one 0 / 1 column per regime, as the number of a regime has no order."""
+    names = [f"regime_{i}" for i in range(len(regimes.centroids))]
+    assigned = regimes.assign(rows).withColumns({n: (F.col("cluster") == i).cast("double") for i, n in enumerate(names)})
+    return assigned.select(*rows.columns, *names), names
+
+
+def _save_volatility_model(spark: SparkSession, store: str, root: str, kind: str, rows: DataFrame, inputs: list[str],
+                           scaler) -> list[tuple[str, str, int]]:
+    """Fit and save the mean model on all rows, and a scale model on the errors that a model of the earlier rows makes later."""
+    vec = M.assemble(rows, inputs)
+    with cached(vec) as vec:
+        later = make_gbt(GBT_GRID[0]).fit(vec.where(F.col("split") == "train")).transform(vec.where(F.col("split") != "train"))
+        errors = later.withColumn("log_r2", F.ln(F.greatest((F.col("prediction") - F.col("label")) ** 2, F.lit(1e-12)))).drop("prediction")
+        scale = LinearRegression(featuresCol="features", labelCol="log_r2", regParam=1e-2, elasticNetParam=0.0, solver="normal").fit(errors)
+        mean = make_gbt(GBT_GRID[0]).fit(vec)
+        meta = {"feature_names": inputs, "params": GBT_GRID[0], "target": TARGET, "shifted": kind == "forecast",
+                "scaler": json.loads(scaler.to_json())}
+        n = vec.count()
+        return [(f"{part}_{kind}", save_artifact(spark, store, _named(f"{part}_{kind}", root), meta, model), n)
+                for part, model in (("gbt", mean), ("scale", scale))]
 
 
 def monthly_retraining(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Refresh the panel, refit regimes and both volatility models on it, and
-    save versioned artifacts; returns one row per saved artifact."""
+    """Refresh the panel, refit regimes, nowcast, forecast and their scale
+    models on all its rows, and save versioned artifacts; returns one row per
+    saved artifact."""
     from voltide.plans.market import panel_refresh_upsert
     store = _store(spark, store)
     panel = panel_refresh_upsert(spark, root, store=store)
     rows = R.regime_rows(panel)
-    rscaler = fit_scaler(rows, R.REGIME_COLUMNS)
-    regimes, _ = R.fit_regimes(rows, rscaler)
-    out = [("regimes", save_artifact(spark, store, "regimes", json.loads(regimes.to_json())), panel.count())]
-    feats = splits.chrono_split(_training_features(panel))
-    scaler = fit_scaler(feats.where(F.col("split") == "train"), FEATURE_TABLE_NUMERIC)
-    now = M.assemble(scaler.transform(feats).withColumn("label", F.col(TARGET)), FEATURES)
-    pairs = splits.next_in_split(feats)
-    nxt = M.assemble(scaler.transform(pairs, FEATURES).withColumn(
-        "label", (F.col("target_next") - F.lit(scaler.mean[TARGET])) / F.lit(scaler.scale[TARGET])), FEATURES)
-    for kind, df in (("nowcast", now), ("forecast", nxt)):
-        train = df.where(F.col("split") != "test")
-        model = make_gbt(GBT_GRID[0]).fit(train)
-        meta = {"feature_names": list(FEATURES), "params": GBT_GRID[0], "target": TARGET,
-                "shifted": kind == "forecast", "scaler": json.loads(scaler.to_json())}
-        out.append((f"gbt_{kind}", save_artifact(spark, store, f"gbt_{kind}", meta, model), train.count()))
+    regimes, _ = R.fit_regimes(rows, fit_scaler(rows, R.REGIME_COLUMNS))
+    out = [("regimes", save_artifact(spark, store, _named("regimes", root), json.loads(regimes.to_json())), panel.count())]
+    marked, names = regime_indicators(rows, regimes)
+    feats = splits.chrono_split(_training_features(panel)).join(marked.select(*KEYS, *names), [*KEYS], "left").fillna(0.0, subset=names)
+    scaler = fit_scaler(feats, FEATURE_TABLE_NUMERIC)
+    inputs = [*FEATURES, *names]
+    now = scaler.transform(feats).withColumn("label", F.col(TARGET))
+    nxt = F.lead(TARGET).over(Window.partitionBy(*SERIES_KEYS).orderBy("date"))
+    ahead = scaler.transform(feats).withColumn("label", nxt).where(F.col("label").isNotNull())
+    for kind, df in (("nowcast", now), ("forecast", ahead)):
+        out += _save_volatility_model(spark, store, root, kind, df, inputs, scaler)
     return spark.createDataFrame(out, "artifact string, path string, rows bigint")
+
+
+def latest_feature_rows(requests: DataFrame, features: DataFrame, values: tuple[str, ...]) -> DataFrame:
+    """Each request with the newest feature row of its series dated on or before its day (``panel_date``), or nulls.
+
+    Only distinct days are put in order within a series, so a series that is
+    asked for very often costs no more than its calendar.
+    """
+    days = requests.select(*SERIES_KEYS, F.col("as_of_date").alias("day")).distinct()
+    row = F.struct(F.col("date").alias("panel_date"), *values)
+    placed = features.select(*SERIES_KEYS, F.col("date").alias("day"), row.alias("row"))
+    placed = placed.unionByName(days, allowMissingColumns=True)
+    order = Window.partitionBy(*SERIES_KEYS).orderBy("day", F.col("row").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = (placed.withColumn("latest", F.last("row", ignorenulls=True).over(order)).where(F.col("row").isNull())
+             .select(*SERIES_KEYS, F.col("day").alias("as_of_date"), "latest.*"))
+    return requests.join(found, [*SERIES_KEYS, "as_of_date"], "left")
+
+
+def batch_volatility_scoring(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Same-day and next-day volatility with a 95% interval for every accepted request.
+
+    The saved regime, mean and scale models are used; they are trained first
+    if there are none.  A request is scored on its series' newest panel row
+    on or before its day.  Where there is none, ``reason`` says so and the
+    prediction is null.
+    """
+    from voltide.operators.features import SERVING_COLUMNS
+    from voltide.operators.features import serving_features as _serving
+    from voltide.sources import feeds
+    store = _store(spark, store)
+    if any(latest_artifact(spark, store, _named(n, root)) is None for n in ("scale_forecast", "regimes")):
+        monthly_retraining(spark, root, store)
+    requests = feeds.accepted_requests(read_table(spark, root, "score_requests"))
+    features = _serving(distinct_rows(read_table(spark, root, "panel_history")))
+    rows = latest_feature_rows(requests, features, SERVING_COLUMNS)
+    known, unknown = rows.where(F.col("panel_date").isNotNull()), rows.where(F.col("panel_date").isNull())
+    columns = ["request_id", "venue", "symbol", "as_of_date", "kind", "volatility", "low", "high", "panel_date", "reason"]
+    out = None
+    for kind in ("nowcast", "forecast"):
+        mean_path = latest_artifact(spark, store, _named(f"gbt_{kind}", root))
+        scale_path = latest_artifact(spark, store, _named(f"scale_{kind}", root))
+        meta = load_metadata(spark, mean_path)
+        scaler = Scaler.from_json(json.dumps(meta["scaler"]))
+        marked, _ = regime_indicators(known, stored_regimes(spark, root, store))
+        vec = M.assemble(scaler.transform(marked, FEATURES), meta["feature_names"])
+        mean = GBTRegressionModel.load(f"{mean_path}/model").transform(vec).withColumnRenamed("prediction", "mean")
+        both = LinearRegressionModel.load(f"{scale_path}/model").transform(mean)
+        half = Z95 * scaler.scale[TARGET] * F.sqrt(F.exp(F.col("prediction") - F.lit(LOG_CHI2_1_MEAN)))
+        volatility = scaler.inverse(F.col("mean"), TARGET)
+        scored = both.withColumns({"kind": F.lit(kind), "volatility": volatility, "low": volatility - half, "high": volatility + half,
+                                   "reason": F.lit(None).cast("string")}).select(*columns)
+        missing = unknown.withColumns({"kind": F.lit(kind), **{c: F.lit(None).cast("double") for c in ("volatility", "low", "high")},
+                                       "reason": F.lit("no_panel_row")}).select(*columns)
+        part = scored.unionByName(missing)
+        out = part if out is None else out.unionByName(part)
+    return out

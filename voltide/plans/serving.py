@@ -144,7 +144,7 @@ def model_version_comparison(spark: SparkSession, root: str, base: str | None =
 def prediction_intervals(spark: SparkSession, root: str, level: float = 0.95, factor: float = 1.0) -> DataFrame:
     """Served intervals recomputed at another level or scale, to 4 decimals."""
     served = read_table(spark, root, "served_predictions")
-    z = two_sided_z(level)
+    z = Z95 if level == 0.95 else two_sided_z(level)
     sigma = ev.sigma_from_interval(F.col("low"), F.col("high"), Z95)
     mu = F.col("volatility")
     half = F.lit(z * factor) * sigma

@@ -1,5 +1,5 @@
 -- Served intervals recomputed at the 95% level, rounded half-even to 4 decimals.
 SELECT prediction_id, kind, round_even(volatility, 4) AS volatility,
-       round_even(volatility - 1.959963984540054 * (high - low) / (2 * 1.959964), 4) AS low,
-       round_even(volatility + 1.959963984540054 * (high - low) / (2 * 1.959964), 4) AS high
+       round_even(volatility - 1.959964 * (high - low) / (2 * 1.959964), 4) AS low,
+       round_even(volatility + 1.959964 * (high - low) / (2 * 1.959964), 4) AS high
 FROM served_predictions

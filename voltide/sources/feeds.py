@@ -71,12 +71,14 @@ def parse_sentiment(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     once = feed.dropDuplicates(["reading_id"])
     value = strip_ws(F.col("value"))
     stamp = strip_ws(F.col("timestamp"))
-    good_value = F.coalesce(value.rlike(DECIMAL), F.lit(False))
-    good_stamp = F.coalesce(stamp.rlike(INTEGER), F.lit(False))
+    number = F.when(value.rlike(DECIMAL), value.try_cast("double"))
+    # A day must lie in the years 1 to 9999; longer numbers are no time stamps.
+    day = F.floor(F.when(stamp.rlike(INTEGER), stamp.try_cast("long")) / 86400)
+    good_value, good_stamp = number.isNotNull(), F.coalesce(day.between(-719162, 2932896), F.lit(False))
     parsed = once.select(
         "*",
-        F.when(good_value, value.cast("double")).alias("value_num"),
-        F.when(good_stamp, F.date_from_unix_date(F.floor(stamp.cast("long") / 86400).cast("int"))).alias("date"),
+        number.alias("value_num"),
+        F.when(good_stamp, F.date_from_unix_date(day.cast("int"))).alias("date"),
         F.when(~good_value, "bad_value").when(~good_stamp, "bad_timestamp").alias("reason"),
     )
     good = parsed.where(F.col("reason").isNull()).select(
@@ -119,12 +121,12 @@ def trend_points(lines: DataFrame) -> DataFrame:
     return data.select(
         F.substring_index("file_name", "/", 1).alias("keyword"),
         F.try_to_date("d", "yyyy-MM-dd").alias("date"),
-        F.when(F.col("v") == "<1", F.lit(0)).otherwise(F.col("v").cast("long")).alias("interest"),
+        F.when(F.col("v") == "<1", F.lit(0)).otherwise(F.col("v").try_cast("long")).alias("interest"),
         F.col("file_name").alias("shard"),
         F.regexp_extract("file_name", shard, 1).cast("int").alias("year"),
         F.regexp_extract("file_name", shard, 2).cast("int").alias("half"),
         "line_no",
-    ).where(F.col("date").isNotNull())
+    ).where(F.col("date").isNotNull() & F.col("interest").isNotNull())
 
 
 def daily_trend(lines: DataFrame) -> DataFrame:

@@ -106,12 +106,12 @@ class TickCandleStream:
 
     # ------------------------------------------------------------ batches
     def _write_once(self, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-        """Write a batch's output unless a committed copy exists.  An
-        interrupted attempt leaves only uncommitted temporary files, which
-        readers ignore, so appending again is safe."""
+        """Write a batch's output unless a committed copy exists.  Files of an
+        attempt that stopped before its commit marker are replaced, so a
+        replayed batch counts once."""
         if _committed(self.spark, path):
             return
-        writer = df.write.mode("append")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
