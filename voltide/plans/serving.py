@@ -148,8 +148,13 @@ def prediction_intervals(spark: SparkSession, root: str, level: float = 0.95, fa
     sigma = ev.sigma_from_interval(F.col("low"), F.col("high"), Z95)
     mu = F.col("volatility")
     half = F.lit(z * factor) * sigma
-    return served.select("prediction_id", "kind", F.bround(mu, 4).alias("volatility"),
-                         F.bround(mu - half, 4).alias("low"), F.bround(mu + half, 4).alias("high"))
+
+    def shown(x):
+        # Without the noise of the last binary digits, so that ties are ties.
+        return F.bround(F.round(x, 10), 4)
+
+    return served.select("prediction_id", "kind", shown(mu).alias("volatility"),
+                         shown(mu - half).alias("low"), shown(mu + half).alias("high"))
 
 
 def inverse_scaled_predictions(spark: SparkSession, root: str, target_mean: float = 0.03,
