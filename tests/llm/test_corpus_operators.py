@@ -62,6 +62,27 @@ def test_lines_within_two_edits_are_repeats(spark, empty):
     assert line_dedup.duplicate_lines(empty).count() == 0
 
 
+
+@pytest.mark.parametrize("block_lines", [1000, 7])
+def test_repeated_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, block_lines):
+    """Made-up lines: copies with up to four edits, some of them in one word, of a few long lines with a common start."""
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", block_lines)
+    pick = random.Random(5)
+    bases = ["the same opening words of every line " + "".join(pick.choices("abcde ", k=20)).strip() + "." for _ in range(6)]
+    lines = []
+    for _ in range(150):
+        line = list(pick.choice(bases))
+        start = pick.randrange(len(line) - 8)
+        for _ in range(pick.randrange(5)):
+            at = pick.choice([start + pick.randrange(5), pick.randrange(1, len(line) - 1)])
+            line[at:at + pick.randrange(2)] = pick.choice(["", "x", "e", "\u00e9"])
+        lines.append("".join(line).strip())
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    pairs = docs.alias("a").join(docs.alias("b"), F.expr("a.doc_id < b.doc_id and levenshtein(a.text, b.text) <= 2"))
+    expected = {r[0] for r in pairs.select("b.doc_id").distinct().collect()}
+    assert 20 < len(expected) < 150
+    assert {r.doc_id for r in line_dedup.duplicate_lines(docs).collect()} == expected
+
 def test_languages_are_told_apart_and_wordless_texts_are_undetermined(spark, empty):
     texts = {"x": "the quick brown fox jumps over the lazy dog and runs away", "y": "le renard brun saute par-dessus le chien paresseux et part"}
     docs = spark.createDataFrame([(k, t, n) for k, (n, t) in enumerate(texts.items())], "doc_id long, text string, lang string")

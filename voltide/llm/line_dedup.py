@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from voltide.sources.store import default_store, save_and_reload
 
-#: Verification sends candidate lines to all executors up to this number, and joins beyond it.
-BROADCAST_LINES = 500_000
+#: Expected lines in a block of a segment's index.
+BLOCK_LINES = 1000
 
 
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -73,6 +73,63 @@ def within_edits(left: str, right: str, max_edits: int) -> Column:
                       f"aggregate(sequence(1, size(p.b)), {start}, (s, j) -> {step}, s -> s.distance <= {t})"))
 
 
+def letter_parity(line: str) -> Column:
+    """One bit per character (modulo 64): whether it occurs an odd number of times.  An edit flips at most two bits."""
+    return F.expr(f"aggregate(split({line}, ''), 0L, (seen, c) -> seen ^ shiftleft(1L, ascii(c) % 64))")
+
+
+def _close_to_earlier(distinct: DataFrame, max_edits: int, store: str) -> DataFrame:
+    """Keys of the lines in ``distinct(line_key, first, words, length)`` with an earlier line within ``max_edits`` edits.
+
+    Lines that meet at a segment are first compared with the earliest of them,
+    which settles groups of copies.  Lines still open meet the segment's
+    index in blocks: one row holds a probing line and a whole block, and only
+    pairs whose letter parities allow so few edits leave it.
+    """
+    index, probes = segment_keys(F.col("words"), F.col("length"), max_edits)
+    indexed = distinct.select("line_key", F.explode(index).alias("segment"))
+    probing = distinct.select("line_key", F.explode(probes).alias("segment"))
+    owners = indexed.groupBy("segment").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
+    hits = save_and_reload(probing.join(owners, "segment").where("low != line_key or high != line_key")
+                           .select("segment", "line_key").distinct(), store, "line-probes")
+    met = save_and_reload(
+        indexed.join(hits.select("segment").distinct(), "segment", "left_semi").select("segment", "line_key", F.lit(True).alias("indexed"))
+        .unionByName(hits.withColumn("indexed", F.lit(False))), store, "line-meetings")
+    lines = save_and_reload(distinct.join(met.select("line_key").distinct(), "line_key", "left_semi")
+                            .select("line_key", "first", "words", letter_parity("words").alias("parity")), store, "lines-that-meet")
+
+    def confirmed(pairs):
+        earlier = lines.select(F.col("line_key").alias("early"), F.col("words").alias("early_words"))
+        return (pairs.distinct().join(lines.select("line_key", "words"), "line_key").join(earlier, "early")
+                .where(within_edits("words", "early_words", max_edits)).select("line_key").distinct())
+
+    few_flips = f"bit_count(parity ^ other.parity) <= {2 * max_edits}"
+    met = met.join(lines.drop("words"), "line_key")
+    earliest = met.groupBy("segment").agg(F.min(F.struct("first", "line_key", "parity")).alias("other"))
+    settled = save_and_reload(
+        confirmed(met.join(earliest, "segment").where(f"line_key != other.line_key and {few_flips}")
+                  .select("line_key", F.col("other.line_key").alias("early"))), store, "settled-lines")
+
+    met = met.join(settled.withColumn("settled", F.lit(True)), "line_key", "left").withColumn("settled", F.col("settled").isNotNull())
+    # The earliest line of a segment has nothing to find there.
+    still_open = F.when(~F.col("settled"), F.col("line_key"))
+    segments = (met.groupBy("segment").agg(F.min(still_open).alias("low"), F.max(still_open).alias("high"),
+                                           F.ceil(F.count_if("indexed") / BLOCK_LINES).cast("int").alias("blocks"))
+                .where("low < high").select("segment", "blocks"))
+    met = save_and_reload(met.join(segments, "segment"), store, "open-line-meetings")
+    blocks = (met.where("indexed").groupBy("segment", F.pmod(F.xxhash64("line_key"), "blocks").cast("int").alias("block"))
+              .agg(F.collect_list(F.struct("line_key", "first", "parity", "settled")).alias("others")))
+    found = (met.where("not indexed").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .join(blocks, ["segment", "block"])
+             .select("line_key", "first", F.explode(F.expr(
+                 f"filter(others, other -> other.line_key != line_key and {few_flips}"
+                 " and not if(other.first < first, settled, other.settled))")).alias("other")))
+    later = F.col("other.first") < F.col("first")
+    return settled.unionByName(confirmed(found.select(
+        F.when(later, F.col("line_key")).otherwise(F.col("other.line_key")).alias("line_key"),
+        F.when(later, F.col("other.line_key")).otherwise(F.col("line_key")).alias("early"))))
+
+
 def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_edits: int = 2,
                     min_chars: int = 30) -> DataFrame:
     """The lines of all documents that repeat an earlier line, exactly or within ``max_edits`` edits.
@@ -97,21 +154,8 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         lines.groupBy("line_key").agg(F.min(place).alias("first"), F.first("words").alias("words"))
         .withColumn("length", F.char_length("words")), store, "distinct-lines")
 
-    index, probes = segment_keys(F.col("words"), F.col("length"), max_edits)
-    indexed = distinct.select("line_key", F.explode(index).alias("segment"))
-    probing = distinct.select(F.col("line_key").alias("other"), F.explode(probes).alias("segment"))
-    pairs = save_and_reload(indexed.join(probing, "segment").where("line_key != other")
-                            .select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b"))
-                            .distinct(), store, "line-candidates")
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    keys = F.broadcast(keys) if keys.count() <= BROADCAST_LINES else keys
-    texts = distinct.join(keys, "line_key", "left_semi").select("line_key", "first", "words")
-    close = (pairs.join(texts.select(F.col("line_key").alias("a"), F.col("first").alias("first_a"), F.col("words").alias("words_a")), "a")
-             .join(texts.select(F.col("line_key").alias("b"), F.col("first").alias("first_b"), F.col("words").alias("words_b")), "b")
-             .where(within_edits("words_a", "words_b", max_edits))
-             .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line_key"))
-             .distinct().withColumn("late", F.lit(True)))
-    firsts = distinct.select("line_key", "first").join(close, "line_key", "left")
+    late = save_and_reload(_close_to_earlier(distinct, max_edits, store), store, "late-lines").withColumn("late", F.lit(True))
+    firsts = distinct.select("line_key", "first").join(late, "line_key", "left")
     return (lines.select("line_key", place.alias("at")).join(firsts, "line_key")
             .where("late or at != first").select(F.col("at.doc").alias(doc_id), "at.text_key", "at.line"))
 
