@@ -20,30 +20,28 @@ from voltide.sources.store import default_store, save_and_reload
 BLOCK_LINES = 1000
 
 
-def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of a segment; the last segments take one character more where they must."""
-    base, longer = F.floor(length / parts), length % parts
-    shorter = parts - longer
-    start = base * number + F.greatest(F.lit(number) - shorter, F.lit(0)) + 1
-    return start.cast("int"), (base + F.when(F.lit(number) >= shorter, 1).otherwise(0)).cast("int")
+def segment_keys(lines: DataFrame, max_edits: int, probing: bool) -> DataFrame:
+    """Index keys of ``lines(line_key, words, length)``, or the keys that they probe: ``(line_key, segment)``.
 
-
-def segment_keys(line: Column, length: Column, max_edits: int) -> tuple[Column, Column]:
-    """Index keys of a line, and the keys that it probes among lines of its length and down to ``max_edits`` shorter ones."""
+    A line probes the index of lines of its length and down to ``max_edits``
+    shorter ones.  Segments are cut from a coding of four bytes a character,
+    which needs no search for the place where a character starts.
+    """
     parts = max_edits + 1
-
-    def key(number, of_length, moved):
-        start, size = _segment(of_length, number, parts)
-        return F.xxhash64(F.substring(line, start + moved, size), F.lit(number), of_length)
-
-    index = [key(n, length, 0) for n in range(parts)]
-    probes = []
-    for shorter in range(max_edits + 1):
-        for n in range(parts):
-            # At most n edits lie before the segment and max_edits - n after it.
-            low, high = max(-n, shorter - (max_edits - n)), min(n, shorter + (max_edits - n))
-            probes += [key(n, length - shorter, moved) for moved in range(low, high + 1)]
-    return F.array(*index), F.array(*probes)
+    places = [(number, 0, 0) for number in range(parts)]
+    if probing:
+        # At most ``number`` edits lie before the segment and max_edits - number after it.
+        places = [(number, shorter, moved) for shorter in range(parts) for number in range(parts)
+                  for moved in range(max(-number, shorter - (max_edits - number)), min(number, shorter + (max_edits - number)) + 1)]
+    places = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(("number", "shorter", "moved"), place)]) for place in places])
+    # The last segments take one character more where they must.
+    of_length, number = F.col("length") - F.col("shorter"), F.col("number")
+    base, short_ones = F.floor(of_length / parts).cast("int"), parts - of_length % parts
+    start = base * number + F.greatest(number - short_ones, F.lit(0)) + F.col("moved")
+    size = base + F.when(number >= short_ones, 1).otherwise(0)
+    return (lines.select("line_key", "length", F.encode("words", "UTF-32").alias("coded"))
+            .select("line_key", "length", "coded", F.inline(places))
+            .select("line_key", F.xxhash64(F.substring("coded", 4 * start + 1, 4 * size), number, of_length).alias("segment")))
 
 
 def within_edits(left: str, right: str, max_edits: int) -> Column:
@@ -86,9 +84,7 @@ def _close_to_earlier(distinct: DataFrame, max_edits: int, store: str) -> DataFr
     index in blocks: one row holds a probing line and a whole block, and only
     pairs whose letter parities allow so few edits leave it.
     """
-    index, probes = segment_keys(F.col("words"), F.col("length"), max_edits)
-    indexed = distinct.select("line_key", F.explode(index).alias("segment"))
-    probing = distinct.select("line_key", F.explode(probes).alias("segment"))
+    indexed, probing = segment_keys(distinct, max_edits, False), segment_keys(distinct, max_edits, True)
     owners = indexed.groupBy("segment").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
     hits = save_and_reload(probing.join(owners, "segment").where("low != line_key or high != line_key")
                            .select("segment", "line_key").distinct(), store, "line-probes")
