@@ -180,3 +180,14 @@ def test_linear_moments_solve(spark):
 def test_serving_and_training_feature_columns(spark, small):
     s = panel.serving_features(spark, small)
     assert s.where(F.col("log_return").isNull() | F.col("trend").isNull()).count() == 0
+
+
+def test_exact_quantiles_with_a_value_that_most_rows_share(spark):
+    values = [7.0] * 5000 + [float(k) for k in range(40)] + [-0.5, 1e9]
+    df = spark.createDataFrame([("x", v) for v in values] + [("y", 3.0)], "column_name string, value double").repartition(6)
+    probs = [0.0, 0.001, 0.004, 0.25, 0.5, 0.996, 0.999, 1.0]
+    got = {(r.column_name, r.p): r.q for r in exact_quantiles(df, ["column_name"], probs).collect()}
+    assert len(got) == 2 * len(probs)
+    for p in probs:
+        assert np.isclose(got["x", p], np.quantile(values, p), rtol=1e-12)
+        assert got["y", p] == 3.0

@@ -1,10 +1,8 @@
 """Column statistics for data audits and model diagnostics.
 
 Quantiles are exact (linear interpolation between order statistics, the
-position ``p (n - 1)`` counted from 0) and computed by a distributed rank:
-one range-partitioned sort of the values, per-partition counts as rank
-offsets, then only the needed order statistics are picked out.  No group of
-values is ever held by a single task.
+position ``p (n - 1)`` counted from 0) and computed from value counts with a
+distributed rank.  No group of values is ever held by a single task.
 """
 
 from __future__ import annotations
@@ -14,9 +12,9 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from voltide.functions.normal import SQRT_2PI
+from voltide.sources.store import default_store, save_and_reload
 
 
 def unpivot_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
@@ -30,61 +28,36 @@ def unpivot_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
 
 def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str = "value") -> DataFrame:
-    """Exact quantiles ``(keys..., p, q)`` of ``value`` per key group.
+    """Exact quantiles ``(keys..., p, q)`` of ``value`` per key group; groups with a null key are left out.
 
-    The values are range-partitioned and sorted once; ``monotonically
-    increasing ids`` give each row its position inside its partition.  The
-    counts per (partition, group) — at most partitions plus groups rows —
-    turn positions into global ranks on the driver, and one broadcast join
-    picks out just the order statistics the quantiles need.
+    Only distinct values and their counts are ordered, so a value that most
+    rows share is one row.  The counts are range-partitioned and written with
+    their partition's number; the sizes of the partitions before it and a
+    running sum inside it then give each value the ranks it holds.
     """
     keys = list(keys)
     spark = long.sparkSession
-    s = (long.select(*keys, value)
-         .repartitionByRange(*keys, value)
-         .sortWithinPartitions(*keys, value)
-         .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_loc", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
-         .persist())
-    try:
-        parts = s.groupBy("_pid", *keys).agg(F.min("_loc").alias("_first"), F.count(F.lit(1)).alias("_c")).collect()
-        groups: dict[tuple, list] = {}
-        for r in parts:
-            groups.setdefault(tuple(r[k] for k in keys), []).append((r["_pid"], r["_first"], r["_c"]))
-        need, wanted = [], set()
-        for g, chunks in groups.items():
-            chunks.sort()
-            n = sum(c for _, _, c in chunks)
-
-            def locate(rank: int, chunks=chunks) -> tuple[int, int]:
-                for pid, first, c in chunks:
-                    if rank < c:
-                        return pid, first + rank
-                    rank -= c
-                raise IndexError(rank)
-
-            for p in probs:
-                pos = float(p) * (n - 1)
-                k0, k1 = int(np.floor(pos)), int(np.ceil(pos))
-                a, b = locate(k0), locate(k1)
-                need.append((g, float(p), pos - k0, a, b))
-                wanted.update({(*a, *g), (*b, *g)})
-        key_fields = [long.schema[k] for k in keys]
-        wanted_schema = T.StructType([T.StructField("_pid", T.IntegerType()), T.StructField("_loc", T.LongType()),
-                                      *key_fields])
-        picks = {}
-        if wanted:
-            wdf = spark.createDataFrame(sorted(wanted, key=repr), wanted_schema)
-            for r in s.join(F.broadcast(wdf), ["_pid", "_loc", *keys]).select("_pid", "_loc", value).collect():
-                picks[(r["_pid"], r["_loc"])] = r[value]
-    finally:
-        s.unpersist()
-    rows = []
-    for g, p, frac, a, b in need:
-        v0, v1 = picks[a], picks[b]
-        rows.append((*g, p, v0 if a == b else v0 + frac * (v1 - v0)))
-    schema = T.StructType([*key_fields, T.StructField("p", T.DoubleType()), T.StructField("q", T.DoubleType())])
-    return spark.createDataFrame(rows, schema)
+    counts = save_and_reload(
+        long.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+        .repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id()),
+        default_store(spark), "value-counts")
+    group = Window.partitionBy(*keys)
+    parts = counts.groupBy(*keys, "_part").agg(F.sum("_n").alias("_size")).select(
+        *keys, "_part", "_size", F.sum("_size").over(group).alias("_total"),
+        (F.sum("_size").over(group.orderBy("_part")) - F.col("_size")).alias("_before"))
+    position = F.col("p") * (F.col("_total") - 1)
+    ranks = (parts.select("*", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+             .withColumn("_share", position - F.floor(position))
+             .withColumn("_rank", F.explode(F.array_distinct(F.array(F.floor(position), F.ceil(position)))))
+             .where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_size")))
+             .select(*keys, "_part", "_before", "p", "_share", "_rank"))
+    up_to = F.sum("_n").over(Window.partitionBy(*keys, "_part").orderBy(value))
+    place = F.col("_rank") - F.col("_before")
+    picked = (counts.withColumn("_up_to", up_to).join(ranks, [*keys, "_part"])
+              .where((place >= F.col("_up_to") - F.col("_n")) & (place < F.col("_up_to"))))
+    ends = picked.groupBy(*keys, "p").agg(F.max("_share").alias("_share"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+    return ends.select(*keys, "p", F.when(F.col("_low") == F.col("_high"), F.col("_low"))
+                       .otherwise(F.col("_low") + F.col("_share") * (F.col("_high") - F.col("_low"))).alias("q"))
 
 
 def quantile_table(long: DataFrame, keys: Sequence[str], named: dict[str, float], value: str = "value") -> DataFrame:
