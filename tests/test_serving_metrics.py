@@ -1,5 +1,6 @@
 """Served-prediction scores against a brute-force pandas computation."""
 
+import datetime as dt
 import math
 import os
 
@@ -129,3 +130,10 @@ def test_inverse_scaling_round_trip(spark, small):
     assert np.allclose(got.mu, sp.volatility, atol=1e-12)
     # stored bounds are rounded to 6 decimals, so symmetry holds to that rounding
     assert np.allclose(got.low, sp.low, atol=2e-6) and np.allclose(got.high, sp.high, atol=2e-6)
+
+
+def test_realised_days_cover_gaps_but_not_the_time_before_a_series(spark):
+    rows = [("v", "A", dt.date(2025, 1, 1), None), ("v", "A", dt.date(2025, 1, 4), 0.1), ("v", "A", dt.date(2025, 1, 5), 0.2)]
+    vol = spark.createDataFrame(rows, "venue string, symbol string, date date, volatility double")
+    got = {r.day.day: (r.same_day, r.next_row) for r in serving.realised_by_day(vol).collect()}
+    assert got == {1: (None, 0.1), 2: (None, 0.1), 3: (None, 0.1), 4: (0.1, 0.2), 5: (0.2, None)}

@@ -124,23 +124,6 @@ def asof_join_daily(
     return joined.select("l.*", *[F.col(f"r.{c}") for c in right_values], F.col(f"r.{matched_time}"))
 
 
-def next_row_lookup(rows: DataFrame, values: Sequence[str], keys: Sequence[str] = SERIES_KEYS,
-                    time: str = "date", since: dt.date | str | None = None) -> DataFrame:
-    """Map each calendar day ``d`` to the first stored row dated after ``d``.
-
-    Returns ``(keys, day, next_date, values...)``: every row covers the days
-    from the previous stored date to the day before its own; the first row
-    covers back to ``since`` (by default the day before it).
-    """
-    rows = rows.withColumn("_prev", F.lag(time).over(series_window(keys, time)))
-    first_from = _as_date(since) if since is not None else F.date_sub(F.col(time), 1)
-    lo = F.coalesce(F.col("_prev"), F.least(first_from, F.date_sub(F.col(time), 1)))
-    hi = F.date_sub(F.col(time), 1)
-    return rows.select(
-        *keys, F.col(time).alias("next_date"), *values,
-        F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("day"))
-
-
 def combine_first(base: DataFrame, update: DataFrame, on: Sequence[str], columns: Sequence[str],
                   prefer: str = "base") -> DataFrame:
     """Cell-wise upsert: the union of both sides' keys; per cell the

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.functions.normal import Z95, two_sided_z
-from voltide.operators import align
 from voltide.operators import evaluation as ev
-from voltide.operators.series import SERIES_KEYS, order_key, pick_by
+from voltide.operators.series import SERIES_KEYS, order_key, pick_by, series_window
 from voltide.plans.panel import load_panel, panel_volatility
 from voltide.sources import feeds
 from voltide.sources.tables import read_table
@@ -23,19 +22,26 @@ def first_served(served: DataFrame) -> DataFrame:
     return pick_by(served, ["request_id", "kind"], cols, earliest, largest=False).select(*served.columns)
 
 
-def realised_lookup(vol: DataFrame, since) -> DataFrame:
-    """``(venue, symbol, kind, day, actual)``: the volatility a nowcast for
-    ``day`` is judged on (that day's row) and a forecast's (the next stored
-    row after ``day``), as one equi-join table."""
-    now = vol.select(*SERIES_KEYS, F.lit("nowcast").alias("kind"), F.col("date").alias("day"),
-                     F.col("volatility").alias("actual"))
-    nxt = align.next_row_lookup(vol, ["volatility"], SERIES_KEYS, "date", since=since).select(
-        *SERIES_KEYS, F.lit("forecast").alias("kind"), "day", F.col("volatility").alias("actual"))
-    return now.unionByName(nxt)
+def realised_by_day(vol: DataFrame) -> DataFrame:
+    """``(venue, symbol, day, same_day, next_row)``: per calendar day of a
+    series, the volatility of that day's row and that of the first row after it.
+
+    A row covers its own day and the days without a row that follow it.  Days
+    before a series' first row are not listed: they would be judged on that
+    row, which has no volatility yet.
+    """
+    after = series_window()
+    spans = vol.select(*SERIES_KEYS, "date", "volatility", F.lead("date").over(after).alias("next_date"),
+                       F.lead("volatility").over(after).alias("next_row"))
+    last = F.greatest("date", F.date_sub("next_date", 1))
+    return spans.select(*SERIES_KEYS, "date", "volatility", "next_row",
+                        F.explode(F.sequence("date", last, F.expr("INTERVAL 1 DAY"))).alias("day")).select(
+        *SERIES_KEYS, "day", F.when(F.col("day") == F.col("date"), F.col("volatility")).alias("same_day"), "next_row")
 
 
 def served_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Served predictions with their realised volatility.
+    """Served predictions with their realised volatility: a nowcast is judged
+    on its day's row, a forecast on the next stored row.
 
     Columns: ``prediction_id, request_id, venue, symbol, kind,
     model_version, as_of_date, served_at, predicted, low, high, actual``.
@@ -43,15 +49,14 @@ def served_pairs(spark: SparkSession, root: str) -> DataFrame:
     """
     served = first_served(read_table(spark, root, "served_predictions"))
     reqs = feeds.iso_requests(read_table(spark, root, "score_requests"))
-    first_day = reqs.agg(F.min("as_of_date")).first()[0]
-    vol = panel_volatility(load_panel(spark, root)).select(*SERIES_KEYS, "date", "volatility")
-    lookup = realised_lookup(vol, first_day)
+    realised = realised_by_day(panel_volatility(load_panel(spark, root)))
     pairs = served.join(reqs, "request_id").join(
-        lookup, [reqs["venue"] == lookup["venue"], reqs["symbol"] == lookup["symbol"],
-                 served["kind"] == lookup["kind"], reqs["as_of_date"] == lookup["day"]])
-    return pairs.where(lookup["actual"].isNotNull()).select(
-        "prediction_id", "request_id", reqs["venue"], reqs["symbol"], served["kind"], "model_version",
-        "as_of_date", "served_at", F.col("volatility").alias("predicted"), "low", "high", lookup["actual"])
+        realised, [reqs["venue"] == realised["venue"], reqs["symbol"] == realised["symbol"],
+                   reqs["as_of_date"] == realised["day"]])
+    actual = F.when(F.col("kind") == "nowcast", F.col("same_day")).when(F.col("kind") == "forecast", F.col("next_row"))
+    return pairs.where(actual.isNotNull()).select(
+        "prediction_id", "request_id", reqs["venue"], reqs["symbol"], "kind", "model_version",
+        "as_of_date", "served_at", F.col("volatility").alias("predicted"), "low", "high", actual.alias("actual"))
 
 
 def served_regression_metrics(spark: SparkSession, root: str) -> DataFrame:
