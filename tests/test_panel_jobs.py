@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from voltide.plans import panel
+from voltide.plans import models, panel
 
 
 def _vol(root, as_of=None):
@@ -48,3 +48,28 @@ def test_latest_per_series(spark, small, as_of):
         else:
             assert np.isclose(row.volatility, last.vol, rtol=1e-9)
             assert np.isclose(row.variance, last.vol ** 2, rtol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_volatility_term_structure(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    got = panel.volatility_term_structure(spark, root).toPandas().sort_values(["venue", "symbol", "date"])
+    want = _vol(root)
+    assert len(got) == len(want)
+    returns = np.log(want.close.where(want.close > 0)).groupby([want.venue, want.symbol], group_keys=False).diff()
+    for span in (5, 10, 21):
+        vol = returns.groupby([want.venue, want.symbol], group_keys=False).apply(lambda r: r.ewm(span=span).std())
+        assert np.allclose(got[f"vol_{span}"].astype(float), vol, rtol=1e-8, atol=1e-12, equal_nan=True)
+
+
+def test_regime_transitions_count_every_step_once(spark, small):
+    regimes = models.regime_kmeans(spark, small).toPandas().sort_values(["venue", "symbol", "date"])
+    got = models.regime_transition_matrix(spark, small).toPandas()
+    regimes["next"] = regimes.groupby(["venue", "symbol"]).cluster.shift(-1)
+    want = regimes.dropna(subset=["next"]).groupby(["venue", "symbol", "cluster", "next"]).size()
+    assert len(got) == 64 * regimes.groupby(["venue", "symbol"]).ngroups
+    found = got[got.days > 0].set_index(["venue", "symbol", "from_cluster", "to_cluster"])
+    assert found.days.to_dict() == want.to_dict()
+    left = got.groupby(["venue", "symbol", "from_cluster"])
+    assert np.allclose(left.share.sum(min_count=1).dropna(), 1)
+    assert (got.share.isna() == (left.days.transform("sum") == 0)).all()

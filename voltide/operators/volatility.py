@@ -6,6 +6,7 @@ rows, not calendar days.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,7 +44,7 @@ def ewma_std(
     keys: Sequence[str] = SERIES_KEYS,
     time: str = "date",
     span: float = 5.0,
-    block: int = 256,
+    block: int | None = None,
 ) -> DataFrame:
     """Exponentially weighted standard deviation of ``x`` per series.
 
@@ -57,11 +58,12 @@ def ewma_std(
     (one value dominating after a very long NULL run) the result is NULL.
 
     The weighted sums are a linear recurrence, evaluated with ordinary
-    window sums: rows are cut into blocks of ``block`` positions; inside a
+    window sums: rows are cut into blocks of ``block`` positions (by default
+    so many that the weights fall to about 1e-45 over a block, 256 for span 5); inside a
     block each value is weighted by ``(1 - a)^-(offset)`` and a running sum
     is rescaled by ``(1 - a)^offset`` at the current row; the previous
     block's total carries in, aged by ``(1 - a)^block``.  Older blocks weigh
-    less than ``(1 - a)^block`` (about 1e-45 for span 5) relative to the
+    less than ``(1 - a)^block`` relative to the
     current row and vanish in double precision.  Values are shifted by the
     series' first value, which leaves the variance unchanged, keeps the
     one-pass sums well conditioned and, being known from the first row on,
@@ -70,6 +72,7 @@ def ewma_std(
     """
     decay = 1.0 - 2.0 / (span + 1.0)
     inv = 1.0 / decay
+    block = block or round(103.8 / math.log(inv))
     t = {k: f"__{out}_{k}" for k in ("pos", "blk", "off", "y", "c", "n", "t0", "t1", "t2", "tq", "raw")}
     present = F.col(x).isNotNull() & ~F.isnan(F.col(x))
     by_time = series_window(keys, time)

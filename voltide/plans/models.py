@@ -24,7 +24,7 @@ from voltide.operators import splits
 from voltide.operators.features import FEATURE_TABLE_NUMERIC, FEATURES, TARGET
 from voltide.operators.features import training_features as _training_features
 from voltide.operators.scaling import Scaler, fit_scaler
-from voltide.operators.series import SERIES_KEYS, distinct_rows
+from voltide.operators.series import SERIES_KEYS, distinct_rows, series_window
 from voltide.plans import training
 from voltide.sources.artifacts import latest_artifact, load_metadata, save_artifact
 from voltide.sources.store import default_store
@@ -203,6 +203,27 @@ def regime_profile(spark: SparkSession, root: str, k: int = 8, seed: int = 42) -
         F.count(F.lit(1)).alias("rows"), *[F.avg(f"z_{c}").alias(c) for c in R.REGIME_COLUMNS])
 
 
+def regime_transition_matrix(spark: SparkSession, root: str, k: int = 8, seed: int = 42) -> DataFrame:
+    """How often each regime is followed by each other one, per series.
+
+    A row is followed by the series' next stored row.  Every series has all
+    ``k * k`` pairs; ``share`` is NULL for a regime that nothing follows.
+    """
+    panel = distinct_rows(read_table(spark, root, "panel_history"))
+    assigned = stored_regimes(spark, root, k=k, seed=seed).assign(R.regime_rows(panel))
+    series = ["venue", "symbol"]
+    pair = [*series, "from_cluster", "to_cluster"]
+    moves = assigned.select(*series, F.col("cluster").alias("from_cluster"),
+                            F.lead("cluster").over(series_window()).alias("to_cluster"))
+    regimes = F.sequence(F.lit(0), F.lit(k - 1))
+    pairs = (moves.select(*series).distinct().withColumn("from_cluster", F.explode(regimes))
+             .withColumn("to_cluster", F.explode(regimes)))
+    days = pairs.join(moves.groupBy(*pair).agg(F.count(F.lit(1)).alias("days")), pair, "left").withColumn(
+        "days", F.coalesce("days", F.lit(0).cast("long")))
+    left = F.sum("days").over(Window.partitionBy(*series, "from_cluster"))
+    return days.withColumn("share", F.try_divide("days", left))
+
+
 def assign_regime(spark: SparkSession, root: str, k: int = 8, seed: int = 42) -> DataFrame:
     """Serving rows mapped to the nearest stored regime centroid."""
     from voltide.plans.panel import serving_features

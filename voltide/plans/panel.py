@@ -41,6 +41,15 @@ def ewma_volatility(spark: SparkSession, root: str) -> DataFrame:
     return panel_volatility(load_panel(spark, root)).select(*SERIES_KEYS, "date", "log_return", "volatility")
 
 
+def volatility_term_structure(spark: SparkSession, root: str, spans: tuple[int, ...] = (5, 10, 21)) -> DataFrame:
+    """EWMA volatility of every panel row at several spans side by side, as
+    ``vol_<span>``: short spans above long ones mark a series that is heating up."""
+    out = load_panel(spark, root).select(*SERIES_KEYS, "date", log_return().alias("log_return"))
+    for span in spans:
+        out = ewma_std(out, "log_return", f"vol_{span}", span=span)
+    return out.drop("log_return")
+
+
 def forward_volatility(spark: SparkSession, root: str, horizons: tuple[int, ...] = (5, 21, 30)) -> DataFrame:
     """Sample deviation of the next ``n`` returns, one row per panel row and ``n``."""
     returns = load_panel(spark, root).select(*SERIES_KEYS, "date", log_return().alias("log_return"))
