@@ -83,6 +83,14 @@ def test_repeated_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, bloc
     assert 20 < len(expected) < 150
     assert {r.doc_id for r in line_dedup.duplicate_lines(docs).collect()} == expected
 
+
+def test_a_line_is_compared_with_settled_lines_too(spark):
+    """The last line is close to the third alone, which is itself settled as a repeat of the second."""
+    lines = ["abcdefghiZklmnopqrstuvwxyzABCD", "abcdefghijklmnopqrstuvwxyzABCD", "abcdefghijKlmnopqrstUvwxyzABCD", "abcdefghijKlmnoPqrstUvwxyZABCD"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.duplicate_lines(docs).collect()} == {1, 2, 3}
+
+
 def test_languages_are_told_apart_and_wordless_texts_are_undetermined(spark, empty):
     texts = {"x": "the quick brown fox jumps over the lazy dog and runs away", "y": "le renard brun saute par-dessus le chien paresseux et part"}
     docs = spark.createDataFrame([(k, t, n) for k, (n, t) in enumerate(texts.items())], "doc_id long, text string, lang string")

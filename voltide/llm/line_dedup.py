@@ -101,24 +101,30 @@ def _close_to_earlier(distinct: DataFrame, max_edits: int, store: str) -> DataFr
 
     few_flips = f"bit_count(parity ^ other.parity) <= {2 * max_edits}"
     met = met.join(lines.drop("words"), "line_key")
-    earliest = met.groupBy("segment").agg(F.min(F.struct("first", "line_key", "parity")).alias("other"))
+    earliest = save_and_reload(met.groupBy("segment").agg(F.min(F.struct("first", "line_key", "parity")).alias("other"))
+                               .select("segment", F.struct("other.line_key", "other.parity").alias("other")), store, "earliest-lines")
     settled = save_and_reload(
         confirmed(met.join(earliest, "segment").where(f"line_key != other.line_key and {few_flips}")
                   .select("line_key", F.col("other.line_key").alias("early"))), store, "settled-lines")
 
     met = met.join(settled.withColumn("settled", F.lit(True)), "line_key", "left").withColumn("settled", F.col("settled").isNotNull())
-    # The earliest line of a segment has nothing to find there.
+    # The earliest line of a segment has nothing to find there, and every other line has been compared with it.  So there
+    # must be a third line, and an open one that is not the earliest.  Indexed lines also probe, unless one is alone.
     still_open = F.when(~F.col("settled"), F.col("line_key"))
     segments = (met.groupBy("segment").agg(F.min(still_open).alias("low"), F.max(still_open).alias("high"),
-                                           F.ceil(F.count_if("indexed") / BLOCK_LINES).cast("int").alias("blocks"))
-                .where("low < high").select("segment", "blocks"))
+                                           F.count_if("indexed").alias("n_indexed"), F.count_if(~F.col("indexed")).alias("n_probing"))
+                .where("low is not null and n_probing + if(n_indexed = 1, 1, 0) > 2")
+                .join(earliest, "segment").where("low != other.line_key or high != other.line_key")
+                .select("segment", F.ceil(F.col("n_indexed") / BLOCK_LINES).cast("int").alias("blocks")))
     met = save_and_reload(met.join(segments, "segment"), store, "open-line-meetings")
     blocks = (met.where("indexed").groupBy("segment", F.pmod(F.xxhash64("line_key"), "blocks").cast("int").alias("block"))
-              .agg(F.collect_list(F.struct("line_key", "first", "parity", "settled")).alias("others")))
+              .agg(F.collect_list(F.struct("line_key", "first", "parity", "settled")).alias("others"))
+              .withColumn("open_others", F.expr("filter(others, other -> not other.settled)")))
+    # A settled line only matters to open ones.
     found = (met.where("not indexed").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .join(blocks, ["segment", "block"])
              .select("line_key", "first", F.explode(F.expr(
-                 f"filter(others, other -> other.line_key != line_key and {few_flips}"
+                 f"filter(if(settled, open_others, others), other -> other.line_key != line_key and {few_flips}"
                  " and not if(other.first < first, settled, other.settled))")).alias("other")))
     later = F.col("other.first") < F.col("first")
     return settled.unionByName(confirmed(found.select(
