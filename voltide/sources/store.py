@@ -2,9 +2,9 @@
 
 Each write goes to a fresh version folder; a version becomes visible once
 Spark's commit marker ``_SUCCESS`` is in it, so a reader sees either the
-old or the new table, never a half-written one.  Old versions are kept,
-nothing is deleted, and replacing a table is the atomic appearance of a
-newer committed version.
+old or the new table, never a half-written one.  Old versions are kept, and
+replacing a table is the atomic appearance of a newer committed version.
+Only the intermediate tables of a :class:`Workspace` are ever deleted.
 """
 
 from __future__ import annotations
@@ -82,3 +82,32 @@ def save_and_reload(df: DataFrame, store: str, name: str, partition_by: Sequence
     which also cuts the lineage of ``df``."""
     path = write_version(df, store, name, partition_by)
     return read_version(df.sparkSession, path, like=df)
+
+
+class Workspace:
+    """Intermediate tables of one job run, in a folder of their own.
+
+    :meth:`save` cuts a plan at a written table; :meth:`drop` removes tables
+    of this workspace once nothing reads them any more, so that a long job
+    holds no more disk than its open steps need.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = f"{default_store(spark)}/work/{job}-{uuid.uuid4().hex[:12]}"
+        self._paths: dict[str, str] = {}
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written as table ``name`` and read back; an earlier table of that name stays until dropped."""
+        path = f"{self.root}/{name}-{len(self._paths)}"
+        df.write.parquet(path)
+        saved = read_version(self.spark, path, like=df)
+        self._paths[path] = name
+        return saved
+
+    def drop(self, *names: str) -> None:
+        """Delete the tables saved under these names so far."""
+        for path in [p for p, name in self._paths.items() if name in names]:
+            fs, p = _fs(self.spark, path)
+            fs.delete(p, True)
+            self._paths[path] = ""
