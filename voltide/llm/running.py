@@ -1,0 +1,32 @@
+"""Running totals over groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from voltide.sources.store import Workspace
+
+
+def running_totals(rows: DataFrame, groups: Sequence[str], order: Sequence[str], size: Column, name: str,
+                   work: Workspace) -> DataFrame:
+    """``rows`` with the total ``size`` of the rows before each one in its group, as column ``name``.
+
+    Rows are range-partitioned by group and order and written with their
+    partition's number.  The totals of a group's earlier partitions and a
+    running sum inside the partition make up the result, so a group is never
+    in one task.  Group and order columns that form a null key must be made
+    non-null by the caller; rows equal in all order columns may swap places.
+    """
+    groups, order = list(groups), list(order)
+    ranged = work.save(rows.repartitionByRange(*groups, *order).withColumn("__part", F.spark_partition_id())
+                       .withColumn("__size", size.cast("long")), f"ranged-{name}")
+    parts = ranged.groupBy("__part", *groups).agg(F.sum("__size").alias("__total"))
+    earlier = F.sum("__total").over(Window.partitionBy(*groups).orderBy("__part")) - F.col("__total")
+    inside = F.sum("__size").over(Window.partitionBy("__part", *groups).orderBy(*order)
+                                  .rowsBetween(Window.unboundedPreceding, 0)) - F.col("__size")
+    return (ranged.withColumn("__inside", inside)
+            .join(parts.select("__part", *groups, earlier.alias("__earlier")), ["__part", *groups])
+            .select(*rows.columns, (F.col("__earlier") + F.col("__inside")).alias(name)))
