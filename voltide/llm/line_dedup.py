@@ -14,34 +14,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.sources.store import default_store, save_and_reload
+from voltide.sources.store import Workspace
 
 #: Expected lines in a block of a segment's index.
 BLOCK_LINES = 1000
+#: A screen of hashes has up to 2 ** SCREEN_BITS rows of 64 bits.
+SCREEN_BITS = 20
 
 
-def segment_keys(lines: DataFrame, max_edits: int, probing: bool) -> DataFrame:
-    """Index keys of ``lines(line_key, words, length)``, or the keys that they probe: ``(line_key, segment)``.
+def screened(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose 64-bit hash ``key`` is not in ``wanted``.
+
+    The wanted hashes set bits in a table of at most 2 ** SCREEN_BITS rows,
+    which goes to the rows.  A join with ``wanted`` must follow; it has to move
+    only the rows that pass.  With many more wanted hashes than bits more rows
+    pass, but the result stays the same.
+    """
+    slot = F.shiftrightunsigned(key, 64 - SCREEN_BITS)
+    bit = F.expr(f"shiftleft(1L, cast({key} & 63 as int))")
+    screen = wanted.groupBy(slot.alias("__slot")).agg(F.bit_or(bit).alias("__bits"))
+    return (rows.join(F.broadcast(screen), slot == F.col("__slot")).where(F.col("__bits").bitwiseAND(bit) != 0)
+            .drop("__slot", "__bits"))
+
+
+def segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The index keys that ``lines(line_key, words)`` probe: ``(line_key, segment, indexed)``.
 
     A line probes the index of lines of its length and down to ``max_edits``
-    shorter ones.  Segments are cut from a coding of four bytes a character,
-    which needs no search for the place where a character starts.
+    shorter ones, and is ``indexed`` itself under its own segments.  Segments
+    are cut from a coding of four bytes a character, which needs no search
+    for the place where a character starts.
     """
     parts = max_edits + 1
-    places = [(number, 0, 0) for number in range(parts)]
-    if probing:
-        # At most ``number`` edits lie before the segment and max_edits - number after it.
-        places = [(number, shorter, moved) for shorter in range(parts) for number in range(parts)
-                  for moved in range(max(-number, shorter - (max_edits - number)), min(number, shorter + (max_edits - number)) + 1)]
+    # At most ``number`` edits lie before the segment and max_edits - number after it.
+    places = [(number, shorter, moved) for shorter in range(parts) for number in range(parts)
+              for moved in range(max(-number, shorter - (max_edits - number)), min(number, shorter + (max_edits - number)) + 1)]
     places = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(("number", "shorter", "moved"), place)]) for place in places])
     # The last segments take one character more where they must.
     of_length, number = F.col("length") - F.col("shorter"), F.col("number")
     base, short_ones = F.floor(of_length / parts).cast("int"), parts - of_length % parts
     start = base * number + F.greatest(number - short_ones, F.lit(0)) + F.col("moved")
     size = base + F.when(number >= short_ones, 1).otherwise(0)
-    return (lines.select("line_key", "length", F.encode("words", "UTF-32").alias("coded"))
+    return (lines.select("line_key", F.char_length("words").alias("length"), F.encode("words", "UTF-32").alias("coded"))
             .select("line_key", "length", "coded", F.inline(places))
-            .select("line_key", F.xxhash64(F.substring("coded", 4 * start + 1, 4 * size), number, of_length).alias("segment")))
+            .select("line_key", F.xxhash64(F.substring("coded", 4 * start + 1, 4 * size), number, of_length).alias("segment"),
+                    ((F.col("shorter") == 0) & (F.col("moved") == 0)).alias("indexed")))
 
 
 def within_edits(left: str, right: str, max_edits: int) -> Column:
@@ -76,23 +93,28 @@ def letter_parity(line: str) -> Column:
     return F.expr(f"aggregate(split({line}, ''), 0L, (seen, c) -> seen ^ shiftleft(1L, ascii(c) % 64))")
 
 
-def _close_to_earlier(distinct: DataFrame, max_edits: int, store: str) -> DataFrame:
-    """Keys of the lines in ``distinct(line_key, first, words, length)`` with an earlier line within ``max_edits`` edits.
+def _close_to_earlier(all_lines: DataFrame, max_edits: int, work: Workspace) -> DataFrame:
+    """Keys of the lines in ``all_lines(line_key, at, words)`` with an earlier line within ``max_edits`` edits.
 
-    Lines that meet at a segment are first compared with the earliest of them,
-    which settles groups of copies.  Lines still open meet the segment's
-    index in blocks: one row holds a probing line and a whole block, and only
-    pairs whose letter parities allow so few edits leave it.
+    Only hashes are exchanged to find the segments at which different lines
+    meet; words follow for lines that meet.  These are first compared with
+    the earliest line of the segment, which settles groups of copies.  Lines
+    still open meet the segment's index in blocks: one row holds a probing
+    line and a whole block, and only pairs whose letter parities allow so few
+    edits leave it.
     """
-    indexed, probing = segment_keys(distinct, max_edits, False), segment_keys(distinct, max_edits, True)
-    owners = indexed.groupBy("segment").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
-    hits = save_and_reload(probing.join(owners, "segment").where("low != line_key or high != line_key")
-                           .select("segment", "line_key").distinct(), store, "line-probes")
-    met = save_and_reload(
-        indexed.join(hits.select("segment").distinct(), "segment", "left_semi").select("segment", "line_key", F.lit(True).alias("indexed"))
-        .unionByName(hits.withColumn("indexed", F.lit(False))), store, "line-meetings")
-    lines = save_and_reload(distinct.join(met.select("line_key").distinct(), "line_key", "left_semi")
-                            .select("line_key", "first", "words", letter_parity("words").alias("parity")), store, "lines-that-meet")
+    keys = segment_keys(all_lines, max_edits)
+    shared = work.save(keys.groupBy("segment").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"),
+                                                   F.max("indexed").alias("indexed"))
+                       .where("indexed and low != high").select("segment"), "shared-segments")
+    keys = work.save(screened(keys, "segment", shared).join(shared, "segment", "left_semi").distinct(), "line-probes")
+    owners = keys.where("indexed").groupBy("segment").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
+    hits = keys.join(owners, "segment").where("low != line_key or high != line_key").select("segment", "line_key").distinct()
+    met = work.save(keys.where("indexed").unionByName(hits.withColumn("indexed", F.lit(False))), "line-meetings")
+    work.drop("shared-segments", "line-probes")
+    meeting = met.select("line_key").distinct()
+    lines = work.save(screened(all_lines, "line_key", meeting).groupBy("line_key").agg(F.min("at").alias("first"), F.first("words").alias("words"))
+                      .join(meeting, "line_key", "left_semi").withColumn("parity", letter_parity("words")), "lines-that-meet")
 
     def confirmed(pairs):
         earlier = lines.select(F.col("line_key").alias("early"), F.col("words").alias("early_words"))
@@ -101,11 +123,11 @@ def _close_to_earlier(distinct: DataFrame, max_edits: int, store: str) -> DataFr
 
     few_flips = f"bit_count(parity ^ other.parity) <= {2 * max_edits}"
     met = met.join(lines.drop("words"), "line_key")
-    earliest = save_and_reload(met.groupBy("segment").agg(F.min(F.struct("first", "line_key", "parity")).alias("other"))
-                               .select("segment", F.struct("other.line_key", "other.parity").alias("other")), store, "earliest-lines")
-    settled = save_and_reload(
+    earliest = work.save(met.groupBy("segment").agg(F.min(F.struct("first", "line_key", "parity")).alias("other"))
+                               .select("segment", F.struct("other.line_key", "other.parity").alias("other")), "earliest-lines")
+    settled = work.save(
         confirmed(met.join(earliest, "segment").where(f"line_key != other.line_key and {few_flips}")
-                  .select("line_key", F.col("other.line_key").alias("early"))), store, "settled-lines")
+                  .select("line_key", F.col("other.line_key").alias("early"))), "settled-lines")
 
     met = met.join(settled.withColumn("settled", F.lit(True)), "line_key", "left").withColumn("settled", F.col("settled").isNotNull())
     # The earliest line of a segment has nothing to find there, and every other line has been compared with it.  So there
@@ -116,7 +138,7 @@ def _close_to_earlier(distinct: DataFrame, max_edits: int, store: str) -> DataFr
                 .where("low is not null and n_probing + if(n_indexed = 1, 1, 0) > 2")
                 .join(earliest, "segment").where("low != other.line_key or high != other.line_key")
                 .select("segment", F.ceil(F.col("n_indexed") / BLOCK_LINES).cast("int").alias("blocks")))
-    met = save_and_reload(met.join(segments, "segment"), store, "open-line-meetings")
+    met = work.save(met.join(segments, "segment"), "open-line-meetings")
     blocks = (met.where("indexed").groupBy("segment", F.pmod(F.xxhash64("line_key"), "blocks").cast("int").alias("block"))
               .agg(F.collect_list(F.struct("line_key", "first", "parity", "settled")).alias("others"))
               .withColumn("open_others", F.expr("filter(others, other -> not other.settled)")))
@@ -144,21 +166,17 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lines.  Returns ``doc_id``, ``text_key`` (a hash of the text) and
     ``line`` (the number from 0).
     """
-    spark = docs.sparkSession
-    store = default_store(spark)
+    work = Workspace(docs.sparkSession, "lines")
     lines = (docs.where(F.col(doc_id).isNotNull())
              .select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("line", "raw"))
-             .select("doc", "text_key", "line", F.trim("raw", F.lit(" \t\r")).alias("words"))
+             .select(F.struct("doc", "text_key", "line").alias("at"), F.trim("raw", F.lit(" \t\r")).alias("words"))
              .where(F.char_length("words") >= min_chars)
              .withColumn("line_key", F.xxhash64("words")))
-    place = F.struct("doc", "text_key", "line")
-    distinct = save_and_reload(
-        lines.groupBy("line_key").agg(F.min(place).alias("first"), F.first("words").alias("words"))
-        .withColumn("length", F.char_length("words")), store, "distinct-lines")
-
-    late = save_and_reload(_close_to_earlier(distinct, max_edits, store), store, "late-lines").withColumn("late", F.lit(True))
-    firsts = distinct.select("line_key", "first").join(late, "line_key", "left")
-    return (lines.select("line_key", place.alias("at")).join(firsts, "line_key")
+    late = work.save(_close_to_earlier(lines, max_edits, work), "late-lines")
+    work.drop("line-meetings", "lines-that-meet", "earliest-lines", "settled-lines", "open-line-meetings")
+    repeated = lines.groupBy("line_key").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    removed = work.save(repeated.join(late.withColumn("late", F.lit(True)), "line_key", "full"), "repeated-lines")
+    return (screened(lines.select("line_key", "at"), "line_key", removed).join(removed, "line_key")
             .where("late or at != first").select(F.col("at.doc").alias(doc_id), "at.text_key", "at.line"))
 
 
