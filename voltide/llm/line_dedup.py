@@ -26,9 +26,10 @@ def screened(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """``rows`` without most of those whose 64-bit hash ``key`` is not in ``wanted``.
 
     The wanted hashes set bits in a table of at most 2 ** SCREEN_BITS rows,
-    which goes to the rows.  A join with ``wanted`` must follow; it has to move
-    only the rows that pass.  With many more wanted hashes than bits more rows
-    pass, but the result stays the same.
+    which goes to the rows.  An inner join with ``wanted`` must follow; it has
+    to move only the rows that pass.  (A semi join would be planned before the
+    screen.)  With many more wanted hashes than bits more rows pass, but the
+    result stays the same.
     """
     slot = F.shiftrightunsigned(key, 64 - SCREEN_BITS)
     bit = F.expr(f"shiftleft(1L, cast({key} & 63 as int))")
@@ -107,14 +108,14 @@ def _close_to_earlier(all_lines: DataFrame, max_edits: int, work: Workspace) ->
     shared = work.save(keys.groupBy("segment").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"),
                                                    F.max("indexed").alias("indexed"))
                        .where("indexed and low != high").select("segment"), "shared-segments")
-    keys = work.save(screened(keys, "segment", shared).join(shared, "segment", "left_semi").distinct(), "line-probes")
+    keys = work.save(screened(keys, "segment", shared).join(shared, "segment").distinct(), "line-probes")
     owners = keys.where("indexed").groupBy("segment").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
     hits = keys.join(owners, "segment").where("low != line_key or high != line_key").select("segment", "line_key").distinct()
     met = work.save(keys.where("indexed").unionByName(hits.withColumn("indexed", F.lit(False))), "line-meetings")
     work.drop("shared-segments", "line-probes")
     meeting = met.select("line_key").distinct()
     lines = work.save(screened(all_lines, "line_key", meeting).groupBy("line_key").agg(F.min("at").alias("first"), F.first("words").alias("words"))
-                      .join(meeting, "line_key", "left_semi").withColumn("parity", letter_parity("words")), "lines-that-meet")
+                      .join(meeting, "line_key").withColumn("parity", letter_parity("words")), "lines-that-meet")
 
     def confirmed(pairs):
         earlier = lines.select(F.col("line_key").alias("early"), F.col("words").alias("early_words"))
