@@ -28,6 +28,8 @@ from voltide.llm.text_arrays import ALPHANUMERIC, mix, text_slices, word_hashes
 DISCOUNT = 0.75
 #: A class difference is attested from so many standard errors on.
 ATTESTED = 4.0
+#: Least number of texts with an attested expression.
+MIN_TEXTS = 5
 #: Labelled texts that a model is trained on; more are sampled down to about this number.
 MAX_LABELLED = 50_000
 #: Calibration sees texts as counts per score step, so its input is bounded for any number of texts.
@@ -50,25 +52,50 @@ def _expressions(data: np.ndarray, offsets: np.ndarray):
     return (words, mix(before * _PAIR + words)), (before, earlier), first
 
 
-def _count(batches):
-    """In how many toxic and ordinary texts of a slice each expression occurs, after each word and after anything."""
+def _pairs(batches):
+    """In how many texts of a slice each pair occurs."""
     for batch in batches:
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
         for start, stop, data, offsets in text_slices(batch.column("text")):
-            expressions, previous, first = _expressions(data, offsets)
-            rows = np.repeat(np.arange(start, stop), np.diff(first))
-            for kind in (WORD, PAIR):
-                said = expressions[kind]
-                for before in (previous[kind], np.full(len(said), _ANY, np.uint64)):
-                    key = mix(before * _PAIR + said)
-                    _, once = np.unique(mix(key + rows.astype(np.uint64) * _PAIR), return_index=True)
-                    _, at, which = np.unique(key[once], return_index=True, return_inverse=True)
-                    texts = np.bincount(which, minlength=len(at))
-                    in_toxic = np.bincount(which, toxic[rows[once]], len(at)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), kind, np.int32)), pa.array(said[once][at].view(np.int64)),
-                         pa.array(before[once][at].view(np.int64)), pa.array(in_toxic), pa.array(texts - in_toxic)],
-                        ["kind", "said", "before", "toxic", "ordinary"])
+            expressions, _, first = _expressions(data, offsets)
+            rows = np.repeat(np.arange(start, stop), np.diff(first)).astype(np.uint64)
+            _, once = np.unique(mix(expressions[PAIR] + rows * _PAIR), return_index=True)
+            said, texts = np.unique(expressions[PAIR][once], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(said.view(np.int64)), pa.array(texts)], ["said", "n"])
+
+
+def _expression_counts(labelled: DataFrame) -> DataFrame:
+    """In how many toxic and ordinary texts each expression occurs, after each word and after anything.
+
+    Of the pairs, only those in MIN_TEXTS toxic texts are counted; the number of labelled texts bounds them.
+    """
+    in_toxic_texts = (labelled.where("toxic = 1").select("text").mapInArrow(_pairs, "said bigint, n bigint")
+                      .groupBy("said").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_TEXTS).select("said").toPandas())
+    pairs = labelled.sparkSession.sparkContext.broadcast(np.sort(in_toxic_texts["said"].to_numpy(np.int64).view(np.uint64)))
+
+    def count(batches):
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
+            for start, stop, data, offsets in text_slices(batch.column("text")):
+                expressions, previous, first = _expressions(data, offsets)
+                texts_of = np.repeat(np.arange(start, stop), np.diff(first))
+                for kind in (WORD, PAIR):
+                    said, before, rows = expressions[kind], previous[kind], texts_of
+                    if kind == PAIR:
+                        chosen = _find(pairs.value, said)[1]
+                        said, before, rows = said[chosen], before[chosen], rows[chosen]
+                    for context in (before, np.full(len(said), _ANY, np.uint64)):
+                        key = mix(context * _PAIR + said)
+                        _, once = np.unique(mix(key + rows.astype(np.uint64) * _PAIR), return_index=True)
+                        _, at, which = np.unique(key[once], return_index=True, return_inverse=True)
+                        texts = np.bincount(which, minlength=len(at))
+                        in_toxic = np.bincount(which, toxic[rows[once]], len(at)).astype(np.int64)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(at), kind, np.int32)), pa.array(said[once][at].view(np.int64)),
+                             pa.array(context[once][at].view(np.int64)), pa.array(in_toxic), pa.array(texts - in_toxic)],
+                            ["kind", "said", "before", "toxic", "ordinary"])
+
+    return (labelled.select("text", "toxic").mapInArrow(count, "kind int, said bigint, before bigint, toxic bigint, ordinary bigint")
+            .groupBy("kind", "said", "before").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
 @dataclass
@@ -183,8 +210,7 @@ def train_toxicity_model(labelled: DataFrame, corpus: DataFrame | None = None, d
     counted = rows.where("not calibrate")
     sizes = {bool(r.toxic): r["count"] for r in counted.groupBy("toxic").count().collect()}
     n_toxic, n_ordinary = max(sizes.get(True, 0), 1), max(sizes.get(False, 0), 1)
-    counts = (counted.mapInArrow(_count, "kind int, said bigint, before bigint, toxic bigint, ordinary bigint")
-              .groupBy("kind", "said", "before").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    counts = _expression_counts(counted)
     anywhere = F.col("before") == _ANY
 
     def settings(name):
@@ -197,7 +223,7 @@ def train_toxicity_model(labelled: DataFrame, corpus: DataFrame | None = None, d
              .observe(totals, *[F.sum(F.when(F.col("kind") == kind, F.col(c))).alias(f"{c}{kind}")
                                 for kind in (WORD, PAIR) for c in ("toxic", "ordinary")])
              .where((F.abs(F.col("toxic") / n_toxic - F.col("ordinary") / n_ordinary) > ATTESTED * error)
-                    & (F.col("toxic") + F.col("ordinary") >= 5)).toPandas())
+                    & (F.col("toxic") + F.col("ordinary") >= MIN_TEXTS)).toPandas())
     found["said"] = found["said"].to_numpy(np.int64).view(np.uint64)
     found = found.sort_values("said")
     attested = [found[found["kind"] == kind] for kind in (WORD, PAIR)]
