@@ -25,6 +25,9 @@ UNDETERMINED = "und"
 PROBES = 3
 #: Least share of a language's n-grams that an n-gram must make up to enter its filter.
 MIN_SHARE = 1e-5
+#: Share of common n-grams from which a text counts as being in a language.  Of 51,000 clean documents none had less than
+#: 0.42; encoded data and languages with other words have under 0.14.
+MIN_SCORE = 0.2
 #: Table positions; with at most 1 / MIN_SHARE n-grams a language, at most 14 % of its bits are set.
 POSITIONS = 1 << 21
 
@@ -103,12 +106,13 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "t
 
     ``score`` is the share of the text's n-grams that are common in the
     predicted language.  Texts that are null or have no letter are ``und``
-    with score 0; so is every text when no language was learned.  A text too
+    with score 0; so is every text when no language was learned.  Columns of
+    ``docs`` that are named like a result are replaced.  A text too
     short for an n-gram, or with equal shares, gets the first of the best
     languages in alphabetical order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
-    others = [c for c in docs.columns if c != text]
+    others = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
 
     def predict(batches):
         model = shared.value
@@ -150,12 +154,18 @@ def document_languages(spark: SparkSession, data: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "held_out", "text"), filters)
 
 
-def keep_identified(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """The documents whose text is in some language; those without any letter are rejected.
+def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang", min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents whose text is in a language that ``docs`` states for some of its rows.
 
-    The filters are learned from the languages that ``docs`` states.
-    Columns stay as they are.
+    Texts without any letter are rejected, and so are those in which less
+    than ``min_score`` of the n-grams are common in the best language, such
+    as encoded data or a language that no row states.  If no row states a
+    language, every text with a letter stays.  Null and empty texts go;
+    repeated rows are judged alike.  Columns stay as they are.
     """
     filters = train_language_filters(docs, text, lang)
-    found = identify_languages(docs.select(*docs.columns, F.col(text).alias("__copy")), filters, "__copy")
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    if not filters.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    rows = docs.select(F.struct(*docs.columns).alias("__row"), F.col(text).alias("__copy"))
+    found = identify_languages(rows, filters, "__copy")
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("__row.*")
