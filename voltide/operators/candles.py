@@ -66,6 +66,47 @@ def daily_candles_from_ticks(ticks: DataFrame, keys: Sequence[str] = SERIES_KEYS
     return resample_ohlcv(counted_ticks(ticks, keys), keys)
 
 
+def candle_changes(ticks: DataFrame, counted: Column, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """How daily candles made from the ``counted`` ticks change once all ticks count.
+
+    A day is listed when its two candles are made from different sets of
+    ticks, even if their prices agree.  ``change`` is ``new``, ``revised`` or
+    ``removed`` (a late revision can void a day's only price).  The values are
+    those of the new candle, null if removed; ``old_close`` and ``old_ticks``
+    are those of the old one, null if new.  Sets are compared by their size
+    and the sum of their ids' hashes, so neither order nor re-sent copies
+    matter.  Only days with an uncounted tick are computed, each once for
+    both candles.
+    """
+    ticks = ticks.withColumn("_counted", counted).withColumn("_day", F.to_date("ts"))
+    late_days = ticks.where(~F.col("_counted")).select(*keys, "_day").distinct()
+    newest = order_key(F.col("received_at"), F.col("tick_id"))
+    sides = {"old": F.when(F.col("_counted"), newest), "new": newest}
+    versions = ticks.join(late_days, [*keys, "_day"], "left_semi").groupBy(*keys, "_day", "ts").agg(*[
+        F.max_by(c, order).alias(f"{side}_{c}") for side, order in sides.items() for c in ("tick_id", "price", "volume")])
+
+    def candle(side: str) -> list[Column]:
+        price, tick_id = F.col(f"{side}_price"), F.col(f"{side}_tick_id")
+        usable = positive(price)
+        order = F.when(usable, order_key(F.col("ts"), tick_id))
+        return [F.min_by(price, order).alias(f"{side}_open"), F.max(F.when(usable, price)).alias(f"{side}_high"),
+                F.min(F.when(usable, price)).alias(f"{side}_low"), F.max_by(price, order).alias(f"{side}_close"),
+                F.sum(F.when(usable, F.col(f"{side}_volume"))).alias(f"{side}_volume"),
+                F.count_if(usable).alias(f"{side}_ticks"),
+                F.coalesce(F.sum(F.when(usable, F.xxhash64(tick_id).cast("decimal(38,0)"))), F.lit(0)).alias(f"{side}_ids")]
+
+    days = versions.groupBy(*keys, F.col("_day").alias("date")).agg(*candle("old"), *candle("new"))
+    change = F.when(F.col("old_ticks") == 0, "new").when(F.col("new_ticks") == 0, "removed").otherwise("revised")
+
+    def unless_empty(name: str, side: str) -> Column:
+        return F.when(F.col(f"{side}_ticks") > 0, F.col(f"{side}_{name}"))
+
+    return days.where("old_ticks != new_ticks or old_ids != new_ids").select(
+        *keys, "date", change.alias("change"),
+        *[unless_empty(c, "new").alias(c) for c in ("open", "high", "low", "close", "volume", "ticks")],
+        unless_empty("close", "old").alias("old_close"), unless_empty("ticks", "old").alias("old_ticks"))
+
+
 def candle_elements(pages: DataFrame) -> DataFrame:
     """Explode ``[epoch_ms, open, high, low, close, volume]`` candle pages.
 

@@ -1,8 +1,9 @@
 """Daily candle store maintained from the tick feed as a Structured Stream.
 
 A tick counts when it arrives (``received_at``) before the end of the UTC
-day of its trade time plus the allowed lateness; later ticks are kept apart
-in a late-tick table.  Each micro-batch, in ``foreachBatch``:
+day of its trade time plus the allowed lateness, and before the stream has
+closed that day; other ticks are kept apart in a late-tick table, from which
+:meth:`TickCandleStream.repair_late_ticks` corrects the closed days.  Each micro-batch, in ``foreachBatch``:
 
 1. writes its counted ticks to a tick store partitioned by trade day, and
    its late ticks to the late-tick table (one folder per batch id, skipped
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from voltide.operators.candles import daily_candles_from_ticks
+from voltide.operators.candles import candle_changes, daily_candles_from_ticks
+from voltide.sources.store import latest_version, save_and_reload
 from voltide.sources.tables import SCHEMAS
 
 CANDLE_COLUMNS = ("venue", "symbol", "date", "open", "high", "low", "close", "volume", "ticks")
@@ -64,7 +66,8 @@ def last_final_day(clock: dt.datetime | None, lateness_seconds: int) -> dt.date
 
 class TickCandleStream:
     """The stream and its tables under ``store``: ``ticks`` (counted, by
-    trade day), ``late_ticks``, ``candles`` (final days) and ``clock``."""
+    trade day), ``late_ticks``, ``candles`` (final days), ``repairs`` (closed
+    days that late ticks changed) and ``clock``."""
 
     def __init__(self, spark: SparkSession, source: str, store: str, checkpoint: str,
                  lateness_seconds: int = 6 * 3600, max_files_per_trigger: int | None = None):
@@ -83,7 +86,8 @@ class TickCandleStream:
         """Arrival clock after the last committed batch."""
         if not _exists(self.spark, f"{self.store}/clock"):
             return None
-        r = self.spark.read.parquet(f"{self.store}/clock").agg(F.max("clock")).first()
+        # A stop during the first write leaves a folder without data.
+        r = self.spark.read.schema("clock timestamp_ntz").parquet(f"{self.store}/clock").agg(F.max("clock")).first()
         return r[0]
 
     def counted_ticks(self) -> DataFrame:
@@ -93,12 +97,26 @@ class TickCandleStream:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", f"{self.store}/ticks").parquet(f"{self.store}/ticks")
 
-    def final_candles(self) -> DataFrame:
+    def streamed_candles(self) -> DataFrame:
+        """Candles of closed days as the stream wrote them."""
         if not _exists(self.spark, f"{self.store}/candles"):
             return self.spark.createDataFrame([], _candle_schema())
         return self.spark.read.schema(_candle_schema().add("b", T.LongType())).parquet(
             f"{self.store}/candles").select(*CANDLE_COLUMNS)
 
+    def repairs(self) -> DataFrame | None:
+        """The changes that late ticks made to closed days, or None before the first repair."""
+        path = latest_version(self.spark, self.store, "repairs")
+        return self.spark.read.parquet(path) if path else None
+
+    def final_candles(self) -> DataFrame:
+        """Candles of closed days, with repaired days in place of streamed ones."""
+        streamed, repairs = self.streamed_candles(), self.repairs()
+        if repairs is None:
+            return streamed
+        return (streamed.join(repairs, ["venue", "symbol", "date"], "left_anti")
+                .unionByName(repairs.where("change != 'removed'").select(*CANDLE_COLUMNS)))
+
     def late_ticks(self) -> DataFrame:
         if not _exists(self.spark, f"{self.store}/late_ticks"):
             return self.spark.createDataFrame([], SCHEMAS["price_ticks"])
@@ -121,12 +139,15 @@ class TickCandleStream:
         try:
             on_time = F.col("received_at") < deadline("ts", self.lateness)
             before = self.clock()
+            closed = last_final_day(before, self.lateness)
+            if closed is not None:
+                on_time = on_time & (F.to_date("ts") > F.lit(closed))
             self._write_once(batch.where(on_time).withColumn("date", F.to_date("ts")),
                              self._path("ticks", batch_id), ("date",))
             self._write_once(batch.where(~on_time), self._path("late_ticks", batch_id))
             seen = batch.agg(F.max("received_at")).first()[0]
             after = max([c for c in (before, seen) if c is not None], default=None)
-            lo, hi = last_final_day(before, self.lateness), last_final_day(after, self.lateness)
+            lo, hi = closed, last_final_day(after, self.lateness)
             if hi is not None and (lo is None or hi > lo):
                 days = F.col("date") <= F.lit(hi)
                 if lo is not None:
@@ -155,6 +176,27 @@ class TickCandleStream:
         if q.exception() is not None:
             raise q.exception()
 
+    def repair_late_ticks(self, received_since: dt.datetime | None = None) -> DataFrame:
+        """Correct the closed days that late ticks belong to and return every repaired day.
+
+        The changes are written as a new version of ``repairs``, which the
+        candles are read through, so the store changes at once and other days
+        are left alone.  With ``received_since``, only days with a late tick
+        received from then on are computed again; earlier repairs of other
+        days are kept.
+        """
+        late = self.late_ticks()
+        ticks = self.counted_ticks().select(*late.columns).withColumn("on_time", F.lit(True)).unionByName(
+            late.withColumn("on_time", F.lit(False)))
+        kept = None
+        if received_since is not None:
+            days = late.where(F.col("received_at") >= F.lit(received_since)).select("venue", "symbol", F.to_date("ts").alias("date")).distinct()
+            ticks = ticks.withColumn("date", F.to_date("ts")).join(days, ["venue", "symbol", "date"], "left_semi").drop("date")
+            earlier = self.repairs()
+            kept = earlier.join(days, ["venue", "symbol", "date"], "left_anti") if earlier is not None else None
+        repairs = candle_changes(ticks, F.col("on_time"))
+        return save_and_reload(repairs if kept is None else repairs.unionByName(kept), self.store, "repairs")
+
     def current_candles(self) -> DataFrame:
         """Final candles plus provisional candles of days still open."""
         final_upto = last_final_day(self.clock(), self.lateness)
