@@ -43,6 +43,17 @@ class Moments:
         c = self.xy - self.n * mx * my
         return g, c, mx, my
 
+    def __add__(self, other: "Moments") -> "Moments":
+        """The sums over the rows of both."""
+        return Moments(self.n + other.n, self.sx + other.sx, self.sy + other.sy, self.syy + other.syy,
+                       self.xx + other.xx, self.xy + other.xy)
+
+    def rmse(self, intercept: float, w: np.ndarray) -> float:
+        """Error of a linear prediction on these rows, which need not be read again."""
+        error = (self.syy - 2 * (intercept * self.sy + w @ self.xy)
+                 + self.n * intercept ** 2 + 2 * intercept * (w @ self.sx) + w @ self.xx @ w)
+        return float(np.sqrt(max(error, 0.0) / self.n))
+
 
 def moment_exprs(features: Sequence[str], label: str) -> list[Column]:
     k = len(features)
@@ -88,6 +99,15 @@ def ols(m: Moments) -> tuple[float, np.ndarray] | None:
     return float(my - mx @ w), w
 
 
+def least_squares(m: Moments) -> tuple[float, np.ndarray]:
+    """Least squares with intercept; of collinear features' solutions, the one with the smallest standardised weights."""
+    g, c, mx, my = m.centred()
+    scale = np.sqrt(np.diag(g))
+    scale[scale == 0] = 1.0
+    w = np.linalg.lstsq(g / np.outer(scale, scale), c / scale, rcond=1e-10)[0] / scale
+    return float(my - mx @ w), w
+
+
 def lasso(m: Moments, alpha: float, tol: float = 1e-13, max_sweeps: int = 100_000) -> tuple[float, np.ndarray]:
     """Minimise ``(1/2n) sum (y - b - w.x)^2 + alpha |w|_1`` by cyclic
     coordinate descent on the centred Gram matrix (intercept unpenalised)."""

@@ -126,6 +126,11 @@ def trend_shards_ingest(spark: SparkSession, root: str, store: str | None = None
     return save_and_reload(daily, _store(spark, store), "trend_daily")
 
 
+def panel_trend_rescale(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Search interest per keyword on one scale across the export shards; the table is written."""
+    return save_and_reload(feeds.rescaled_trend(read_table(spark, root, "trend_lines")), _store(spark, store), "trend_rescaled")
+
+
 def asof_sentiment_join(spark: SparkSession, root: str, index_name: str = "crypto_fear_greed") -> DataFrame:
     """Each tick day of each series with the latest reading on or before it."""
     ticks = read_table(spark, root, "price_ticks")

@@ -7,7 +7,7 @@ records, a quarantine with the reason, instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltide.operators.candles import day_of_epoch_ms, resample_ohlcv
@@ -139,6 +139,37 @@ def daily_trend(lines: DataFrame) -> DataFrame:
     return pick_by(pts, ["keyword", "date"], ["interest", "shard"], earliest, largest=False)
 
 
+def rescaled_trend(lines: DataFrame) -> DataFrame:
+    """One comparable search-interest series per keyword from half-year shards, each scaled to 100 on its own.
+
+    A shard is rescaled by the ratio of sums on the days that it shares with
+    the shard just before it, so its factor is the product of the ratios up
+    to it.  Where shards share no day, or only zeros, a new chain starts:
+    values compare only within one ``anchor``, the chain's first shard.  On
+    shared days the earliest shard wins.  Returns ``keyword, date, interest,
+    shard, anchor``.
+    """
+    order = F.col("year") * 10 + F.col("half")
+    points = pick_by(trend_points(lines).withColumn("order", order), ["keyword", "order", "date"], ["interest", "shard"],
+                     F.col("line_no"), largest=False)
+    # A keyword has two shards a year, so its shards are few.
+    by_order = Window.partitionBy("keyword").orderBy("order")
+    shards = points.groupBy("keyword", "order").agg(F.min("shard").alias("shard")).withColumn("earlier", F.lag("order").over(by_order))
+    before = points.select("keyword", F.col("order").alias("earlier"), "date", F.col("interest").alias("earlier_interest"))
+    overlaps = (points.join(shards.select("keyword", "order", "earlier"), ["keyword", "order"])
+                .join(before, ["keyword", "earlier", "date"]).groupBy("keyword", "order")
+                .agg(F.sum("earlier_interest").alias("a"), F.sum("interest").alias("b")))
+    ratio = F.when((F.col("a") > 0) & (F.col("b") > 0), F.col("a") / F.col("b"))
+    chained = (shards.join(overlaps, ["keyword", "order"], "left").withColumn("ratio", ratio)
+               .withColumn("chain", F.count_if(F.col("ratio").isNull()).over(by_order)))
+    in_chain = Window.partitionBy("keyword", "chain").orderBy("order")
+    factors = chained.select("keyword", "order", F.product(F.coalesce("ratio", F.lit(1.0))).over(in_chain).alias("factor"),
+                             F.first("shard").over(in_chain).alias("anchor"))
+    first = pick_by(points, ["keyword", "date"], ["interest", "shard", "order"], F.col("order"), largest=False)
+    return first.join(factors, ["keyword", "order"]).select(
+        "keyword", "date", (F.col("interest") * F.col("factor")).alias("interest"), "shard", "anchor")
+
+
 def trend_keyword(search_term: Column) -> Column:
     """Folder name of a search term: lower case, spaces as ``-``."""
     return F.regexp_replace(F.lower(search_term), " ", "-")
