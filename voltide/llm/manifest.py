@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltide.llm.running import running_totals
+from voltide.operators.running import running_totals
 from voltide.sources.store import Workspace
 
 FANOUT = 8
@@ -119,13 +119,13 @@ def merkle_manifest(docs: DataFrame, columns: Sequence[str], group: str = "lang"
         leaf_digest([F.col(c) for c in columns]).alias("digest"),
         leaf_digest([F.col(arrived.get(c, c)) for c in columns]).alias("arrived")), "digests")
     widths = leaves.groupBy("tree").agg(F.count("*").alias("width"))
-    leaves = work.save(running_totals(leaves, ["tree"], ["doc", "digest", "arrived"], F.lit(1), "position", work)
+    leaves = work.save(running_totals(leaves, ["tree"], ["doc", "digest", "arrived"], {"position": F.lit(1)}, work)
                        .join(widths, "tree"), "leaves")
     work.drop("digests", "ranged-position")
     levels, subroots = _grow(leaves.select("tree", "position", "width", "digest"), fanout, work, "levels")
 
     groups = work.save(subroots.select(F.lit("all").alias("of"), F.col("tree").alias("name"), "digest"), "subroots")
-    groups = (running_totals(groups, ["of"], ["name"], F.lit(1), "position", work).withColumnRenamed("of", "tree")
+    groups = (running_totals(groups, ["of"], ["name"], {"position": F.lit(1)}, work).withColumnRenamed("of", "tree")
               .withColumn("width", F.lit(groups.count())))
     groups = work.save(groups, "groups")
     upper, root = _grow(groups.select("tree", "position", "width", "digest"), fanout, work, "upper-levels")

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.llm.running import running_totals
+from voltide.operators.running import running_totals
 from voltide.sources.store import Workspace
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -94,7 +94,7 @@ def mix_sources(docs: DataFrame, schedules: Sequence[Sequence[float]], share: fl
         F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.col(doc_id).cast("string"), F.lit("mix")).alias("shuffled")), "sizes")
     sources = work.save(rows.groupBy("source_key").agg(F.sum("size").alias("source_size")).withColumn("all", F.lit(0)), "source-sizes")
-    sources = work.save(running_totals(sources, ["all"], ["source_key"], F.lit(1), "place", work), "sources")
+    sources = work.save(running_totals(sources, ["all"], ["source_key"], {"place": F.lit(1)}, work), "sources")
     integrals = _running_integrals(schedules)[:, -1]
     schedule = (F.col("place") % len(schedules)).cast("int")
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in integrals]), schedule + 1)
@@ -102,7 +102,7 @@ def mix_sources(docs: DataFrame, schedules: Sequence[Sequence[float]], share: fl
     targets = word_targets(sources.select("source_key", "source_size", schedule.alias("schedule"), weight.alias("weight")),
                            words, max_repeats)
 
-    ordered = (running_totals(rows, ["source_key"], ["shuffled", "doc", "size"], F.col("size"), "before", work)
+    ordered = (running_totals(rows, ["source_key"], ["shuffled", "doc", "size"], {"before": F.col("size")}, work)
                .join(targets.drop("weight"), "source_key"))
 
     def use(repeat):
