@@ -124,7 +124,7 @@ def test_huber_is_a_minimum(spark, small, scaled_train):
 
 
 def test_kmeans_laws(spark, small):
-    regimes, assigned = models.regime_fit(spark, small)
+    regimes, assigned = models.panel_regimes(spark, small)
     pdf = assigned.toPandas()
     z = pdf[[f"z_{c}" for c in regimes.columns]].to_numpy()
     cents = np.array(regimes.centroids)

@@ -62,12 +62,6 @@ def two_sided_z(level: float) -> float:
     return normal_quantile((1.0 + level) / 2.0)
 
 
-def normal_interval(mu: Column, sigma: Column, z: float = Z95, scale: float = 1.0) -> tuple[Column, Column]:
-    """``mu -/+ z * scale * sigma``, not clipped at zero."""
-    half = F.lit(z) * F.lit(scale) * sigma
-    return mu - half, mu + half
-
-
 def gaussian_nll(actual: Column, mu: Column, sigma: Column) -> Column:
     """Negative log-likelihood of ``actual`` under ``N(mu, sigma)``."""
     z = (actual - mu) / sigma

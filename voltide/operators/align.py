@@ -94,34 +94,31 @@ def asof_join_daily(
     left_time: str = "date",
     right_time: str = "date",
     matched_time: str = "matched_date",
-    until: dt.date | str | None = None,
 ) -> DataFrame:
     """For each left row, the latest right row dated on or before it.
 
     ``right`` must hold at most one row per ``(keys, right_time)``.  Each
-    right row is valid from its own day up to the day before the next right
-    row (the last one up to ``until``, by default the last left day), so the
-    lookup becomes an equi-join on ``(keys, day)``.  Never looks forward;
-    left rows before the first right row get NULLs.
+    right row is valid up to the day before the next one, so the lookup is an
+    equi-join on ``(keys, day)``; left days after the last right row ask for
+    that row's own day.  Never looks forward; left rows before the first
+    right row get NULLs.  Only the right side, a daily table, is read twice.
     """
-    if until is None:
-        last_left = left.agg(F.max(left_time)).first()[0]
-        if last_left is None:
-            return left.select("*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_values],
-                               F.lit(None).cast("date").alias(matched_time))
-        until = last_left
-    nxt = F.lead(right_time).over(Window.partitionBy(*keys).orderBy(right_time)) if keys else \
-        F.lead(right_time).over(Window.orderBy(right_time))
-    valid_to = F.coalesce(F.date_sub(nxt, 1), _as_date(until))
+    keys = list(keys)
+    in_order = Window.partitionBy(*keys).orderBy(right_time)
     spans = right.select(*keys, *right_values, F.col(right_time).alias(matched_time),
-                         valid_to.alias("_to"))
-    lookup = spans.select(
-        *keys, *right_values, matched_time,
-        F.explode(F.when(F.col(matched_time) <= F.col("_to"),
-                         F.sequence(matched_time, "_to", F.expr("INTERVAL 1 DAY")))).alias("_day"))
-    cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys] + [F.col(f"l.{left_time}") == F.col("r._day")]
-    joined = left.alias("l").join(lookup.alias("r"), cond, "left")
-    return joined.select("l.*", *[F.col(f"r.{c}") for c in right_values], F.col(f"r.{matched_time}"))
+                         F.coalesce(F.date_sub(F.lead(right_time).over(in_order), 1), F.col(right_time)).alias("_to"))
+    lookup = spans.select(*keys, *right_values, matched_time,
+                          F.explode(F.sequence(matched_time, "_to", F.expr("INTERVAL 1 DAY"))).alias("_day"))
+    if keys:
+        last = right.groupBy(*keys).agg(F.max(right_time).alias("_last"))
+        asking = left.join(last, keys, "left")
+    else:
+        asking = left.withColumn("_last", F.lit(right.agg(F.max(right_time)).first()[0]).cast("date"))
+    asking = asking.withColumn("_ask", F.when(F.col(left_time) > F.col("_last"), F.col("_last")).otherwise(F.col(left_time)))
+    cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys] + [F.col("l._ask") == F.col("r._day")]
+    joined = asking.alias("l").join(lookup.alias("r"), cond, "left")
+    return joined.select(*[F.col(f"l.{c}") for c in left.columns], *[F.col(f"r.{c}") for c in right_values],
+                         F.col(f"r.{matched_time}"))
 
 
 def combine_first(base: DataFrame, update: DataFrame, on: Sequence[str], columns: Sequence[str],
@@ -143,27 +140,9 @@ def combine_first(base: DataFrame, update: DataFrame, on: Sequence[str], columns
     )
 
 
-def lookup_or_default(left: DataFrame, right: DataFrame, on: Sequence[str], value: str, default=0) -> DataFrame:
-    """Exact-key lookup; a missing match gives ``default``."""
-    joined = left.join(right.select(*on, value), list(on), "left")
-    return joined.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
-
-
-def append_distinct(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Union all rows, then drop repeated rows."""
-    return old.unionByName(new).distinct()
-
-
 def common_dates(frames: Sequence[DataFrame], time: str = "date") -> DataFrame:
     """Dates present in every frame."""
     out = frames[0].select(time)
     for f in frames[1:]:
         out = out.intersect(f.select(time))
     return out
-
-
-def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first in ``order`` (explicit, so the choice is
-    deterministic, unlike ``dropDuplicates``)."""
-    top = df.groupBy(*keys).agg(F.min_by(F.struct(*df.columns), F.struct(*order)).alias("_r"))
-    return top.select("_r.*")

@@ -82,16 +82,6 @@ def conform(df: DataFrame, renames: dict[str, str] | None = None, casts: dict[st
     return df
 
 
-def handle_missing(df: DataFrame, policy: str, subset: Sequence[str] | None = None) -> DataFrame:
-    """``'drop'`` removes incomplete rows (training); ``'zero'`` fills 0 (serving)."""
-    cols = list(subset) if subset else None
-    if policy == "drop":
-        return df.dropna(subset=cols)
-    if policy == "zero":
-        return df.fillna(0, subset=cols)
-    raise ValueError(f"unknown missing-value policy: {policy!r}")
-
-
 def select_features(df: DataFrame, drop: Sequence[str] = (), features: Sequence[str] = FEATURES) -> list[str]:
     """Feature names left after removing collinear or target-like columns."""
     return [c for c in features if c not in set(drop)]

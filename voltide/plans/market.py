@@ -4,18 +4,23 @@ pages, ticks, sentiment, search interest and scoring requests."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltide.operators import align
+from voltide.operators import align, regimes, splits
 from voltide.operators.candles import candles_from_pages, counted_ticks, daily_candles_from_ticks, \
     newest_fetch_per_day
+from voltide.operators.features import FEATURE_TABLE_NUMERIC, training_features
+from voltide.operators.scaling import fit_scaler
 from voltide.operators.series import SERIES_KEYS, distinct_rows, positive
 from voltide.operators.volatility import ewma_std, log_return
+from voltide.session import materialize
 from voltide.sources import feeds
-from voltide.sources.store import default_store, save_and_reload, write_version
+from voltide.sources.artifacts import publish_release, save_artifact
+from voltide.sources.store import default_store, read_version, save_and_reload, write_version
 from voltide.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -143,14 +148,11 @@ def asof_sentiment_join(spark: SparkSession, root: str, index_name: str = "crypt
 # ------------------------------------------------------------------ requests
 
 def score_request_validation(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Accepted requests and a quarantine with reasons, both written."""
+    """Accepted requests and a quarantine with reasons, written as two partitions of one table."""
     store = _store(spark, store)
     checked = feeds.validate_requests(read_table(spark, root, "score_requests")).select(
         "request_id", "venue", "symbol_norm", "as_of_date", "accepted", "reason")
-    saved = save_and_reload(checked, store, "request_validation")
-    write_version(saved.where("accepted"), store, "accepted_requests")
-    write_version(saved.where(~F.col("accepted")), store, "quarantined_requests")
-    return saved
+    return save_and_reload(checked, store, "request_validation", partition_by=["accepted"])
 
 
 def trend_for_request_date(spark: SparkSession, root: str) -> DataFrame:
@@ -167,6 +169,32 @@ def trend_for_request_date(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the panel
 
+def _merged_panel(spark: SparkSession, root: str, cond, carry_sentiment: bool = False) -> tuple[DataFrame, dict[str, Observation]]:
+    """Candles joined with sentiment and search interest, and observations that count each source while the panel is computed."""
+    seen = {name: Observation(f"{name} rows") for name in ("candles", "sentiment", "trend")}
+
+    def counted(name: str, df: DataFrame) -> DataFrame:
+        return df.observe(seen[name], F.count(F.lit(1)).alias("rows"))
+
+    candles = counted("candles", source_candles(spark, root).where(cond).select(*SERIES_KEYS, "date", *OHLCV))
+    # Readings of two indices at most one a day; written first, as an as-of join reads them twice.
+    sent = materialize(counted("sentiment", feeds.sentiment_series(read_table(spark, root, "sentiment_feed")).where(cond)))
+    trend = counted("trend", feeds.asset_trend(read_table(spark, root, "trend_lines"), read_table(spark, root, "assets")).where(cond))
+    merged = candles.join(trend, ["symbol", "date"])
+    if carry_sentiment:
+        merged = align.asof_join_daily(merged, sent, ["fg_index"], matched_time="_read").where(F.col("fg_index").isNotNull())
+    else:
+        merged = merged.join(sent, "date")
+    return merged.select(*SERIES_KEYS, "date", *OHLCV, "trend", "fg_index"), seen
+
+
+def _stage_counts(spark: SparkSession, seen: dict[str, Observation], panel: DataFrame) -> DataFrame:
+    rows = [(name, int(o.get.get("rows") or 0)) for name, o in seen.items()] + [("merged", panel.count())]
+    for stage, n in rows:
+        log.info("research panel %s rows: %d", stage, n)
+    return spark.createDataFrame(rows, "stage string, rows bigint")
+
+
 def research_panel_merge(spark: SparkSession, root: str, start: dt.date | str | None = None,
                          end: dt.date | str | None = None, store: str | None = None) -> DataFrame:
     """Candles, main sentiment and search interest on the dates all three have.
@@ -175,22 +203,41 @@ def research_panel_merge(spark: SparkSession, root: str, start: dt.date | str |
     to the panel.
     """
     store = _store(spark, store)
-    cond = align.time_slice_condition("date", start, end)
-    candles = source_candles(spark, root).where(cond).select(*SERIES_KEYS, "date", *OHLCV)
-    sent = feeds.sentiment_series(read_table(spark, root, "sentiment_feed")).where(cond)
-    trend = feeds.asset_trend(read_table(spark, root, "trend_lines"), read_table(spark, root, "assets")).where(cond)
-    merged = candles.join(sent, "date").join(trend, ["symbol", "date"]).select(
-        *SERIES_KEYS, "date", *OHLCV, "trend", "fg_index")
+    merged, seen = _merged_panel(spark, root, align.time_slice_condition("date", start, end))
     panel = save_and_reload(merged, store, "research_panel")
-    counts = spark.createDataFrame(
-        [("candles", candles.count()), ("sentiment", sent.count()), ("trend", trend.count()),
-         ("merged", panel.count())], "stage string, rows bigint")
-    for row in counts.collect():
-        log.info("research panel %s rows: %d", row.stage, row.rows)
-    write_version(counts, store, "research_panel_counts")
+    write_version(_stage_counts(spark, seen, panel), store, "research_panel_counts")
     return panel
 
 
+def modelling_dataset_build(spark: SparkSession, root: str, k: int = 8, seed: int = 42, store: str | None = None) -> DataFrame:
+    """From the landed feeds to a model-ready data set in one run.
+
+    The merged panel (a day without a sentiment reading takes the latest
+    earlier one) gives the regimes, features, target and time split.  Row
+    counts, the tables before and after scaling (by split), the scalers,
+    fitted on train rows, and the regimes are published as one release:
+    readers get all of them or the release before.
+    """
+    store = _store(spark, store)
+    merged, seen = _merged_panel(spark, root, F.lit(True), carry_sentiment=True)
+    panel_path = write_version(merged, store, "modelling/panel")
+    panel = read_version(spark, panel_path, like=merged)
+    rows = regimes.regime_rows(panel)
+    fitted, marked = regimes.fit_regimes(rows, fit_scaler(rows, regimes.REGIME_COLUMNS), k, seed)
+    labelled = splits.chrono_split(training_features(panel)).join(marked.select(*SERIES_KEYS, "date", "cluster"), [*SERIES_KEYS, "date"])
+    labelled = labelled.select(*SERIES_KEYS, "date", "split", "cluster", *FEATURE_TABLE_NUMERIC)
+    dataset_path = write_version(labelled, store, "modelling/features", partition_by=["split"])
+    dataset = read_version(spark, dataset_path, like=labelled)
+    scaler = fit_scaler(dataset.where(F.col("split") == "train"), FEATURE_TABLE_NUMERIC)
+    publish_release(spark, store, "modelling-dataset", {
+        "panel": panel_path, "features": dataset_path,
+        "counts": write_version(_stage_counts(spark, seen, panel), store, "modelling/counts"),
+        "scaled": write_version(scaler.transform(dataset), store, "modelling/scaled", partition_by=["split"]),
+        "scaler": save_artifact(spark, store, "modelling-scaler", json.loads(scaler.to_json())),
+        "regimes": save_artifact(spark, store, "modelling-regimes", json.loads(fitted.to_json()))})
+    return dataset
+
+
 def panel_updates(spark: SparkSession, root: str, panel: DataFrame, lookback: int = 6) -> DataFrame:
     """Fresh rows for each stored series from its last stored day minus
     ``lookback`` on: the outer alignment of its candle days and the main

@@ -26,7 +26,7 @@ from voltide.operators.features import training_features as _training_features
 from voltide.operators.scaling import Scaler, fit_scaler
 from voltide.operators.series import SERIES_KEYS, distinct_rows, series_window
 from voltide.plans import training
-from voltide.sources.artifacts import latest_artifact, load_metadata, save_artifact
+from voltide.sources.artifacts import latest_artifact, latest_release, load_metadata, publish_release, save_artifact
 from voltide.sources.store import default_store
 from voltide.sources.tables import read_table
 from voltide.session import cached, materialize
@@ -179,26 +179,33 @@ def cv_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ regimes
 
-def regime_fit(spark: SparkSession, root: str, k: int = 8, seed: int = 42):
-    panel = distinct_rows(read_table(spark, root, "panel_history"))
-    rows = R.regime_rows(panel)
-    scaler = fit_scaler(rows, R.REGIME_COLUMNS)
-    regimes, assigned = R.fit_regimes(rows, scaler, k, seed)
-    return regimes, assigned
+def panel_regimes(spark: SparkSession, root: str, k: int = 8, seed: int = 42, store: str | None = None) -> tuple[R.Regimes, DataFrame]:
+    """The regimes of the stored panel, and its rows with their regime.
+
+    A fit is saved under its settings and a fingerprint of the rows, and used
+    again only for the same settings and rows.
+    """
+    store = _store(spark, store)
+    rows = R.regime_rows(distinct_rows(read_table(spark, root, "panel_history")))
+    n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*KEYS, *R.REGIME_COLUMNS).cast("decimal(38,0)"))).first()
+    name = f"regimes/k{k}-seed{seed}-rows{n}-{total}"
+    path = latest_artifact(spark, store, name)
+    if path is None:
+        regimes, _ = R.fit_regimes(rows, fit_scaler(rows, R.REGIME_COLUMNS), k, seed)
+        path = save_artifact(spark, store, name, json.loads(regimes.to_json()))
+    regimes = R.Regimes.from_json(json.dumps(load_metadata(spark, path)))
+    return regimes, regimes.assign(rows)
 
 
 def regime_kmeans(spark: SparkSession, root: str, k: int = 8, seed: int = 42, store: str | None = None) -> DataFrame:
     """Eight market regimes over the standardised panel; the scaler and
     centroids are saved with feature names and fit time."""
-    regimes, assigned = regime_fit(spark, root, k, seed)
-    save_artifact(spark, _store(spark, store), _named("regimes", root), json.loads(regimes.to_json()))
-    return assigned.select(*KEYS, "cluster")
+    return panel_regimes(spark, root, k, seed, store)[1].select(*KEYS, "cluster")
 
 
 def regime_profile(spark: SparkSession, root: str, k: int = 8, seed: int = 42) -> DataFrame:
     """Members and mean standardised values of each regime."""
-    panel = distinct_rows(read_table(spark, root, "panel_history"))
-    assigned = stored_regimes(spark, root, k=k, seed=seed).assign(R.regime_rows(panel))
+    _, assigned = panel_regimes(spark, root, k, seed)
     return assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("rows"), *[F.avg(f"z_{c}").alias(c) for c in R.REGIME_COLUMNS])
 
@@ -209,8 +216,7 @@ def regime_transition_matrix(spark: SparkSession, root: str, k: int = 8, seed: i
     A row is followed by the series' next stored row.  Every series has all
     ``k * k`` pairs; ``share`` is NULL for a regime that nothing follows.
     """
-    panel = distinct_rows(read_table(spark, root, "panel_history"))
-    assigned = stored_regimes(spark, root, k=k, seed=seed).assign(R.regime_rows(panel))
+    _, assigned = panel_regimes(spark, root, k, seed)
     series = ["venue", "symbol"]
     pair = [*series, "from_cluster", "to_cluster"]
     moves = assigned.select(*series, F.col("cluster").alias("from_cluster"),
@@ -227,7 +233,7 @@ def regime_transition_matrix(spark: SparkSession, root: str, k: int = 8, seed: i
 def assign_regime(spark: SparkSession, root: str, k: int = 8, seed: int = 42) -> DataFrame:
     """Serving rows mapped to the nearest stored regime centroid."""
     from voltide.plans.panel import serving_features
-    regimes = stored_regimes(spark, root, k=k, seed=seed)
+    regimes, _ = panel_regimes(spark, root, k, seed)
     return regimes.assign(serving_features(spark, root)).select(*KEYS, "cluster", "distance")
 
 
@@ -472,16 +478,6 @@ def _named(name: str, root: str) -> str:
     return f"{name}-{zlib.crc32(root.encode()):08x}"
 
 
-def stored_regimes(spark: SparkSession, root: str, store: str | None = None, k: int = 8, seed: int = 42) -> R.Regimes:
-    """The newest saved regime model; fitted and saved first if there is none."""
-    store = _store(spark, store)
-    path = latest_artifact(spark, store, _named("regimes", root))
-    if path is None:
-        regime_kmeans(spark, root, k, seed, store)
-        path = latest_artifact(spark, store, _named("regimes", root))
-    return R.Regimes.from_json(json.dumps(load_metadata(spark, path)))
-
-
 def regime_indicators(rows: DataFrame, regimes: R.Regimes) -> tuple[DataFrame, list[str]]:
     """``rows`` with one 0 / 1 column per regime, as the number of a regime has no order."""
     names = [f"regime_{i}" for i in range(len(regimes.centroids))]
@@ -490,25 +486,32 @@ def regime_indicators(rows: DataFrame, regimes: R.Regimes) -> tuple[DataFrame, l
 
 
 def _save_volatility_model(spark: SparkSession, store: str, root: str, kind: str, rows: DataFrame, inputs: list[str],
-                           scaler) -> list[tuple[str, str, int]]:
+                           scaler, params: dict) -> list[tuple[str, str, int]]:
     """Fit and save the mean model on all rows, and a scale model on the errors that a model of the earlier rows makes later."""
     vec = M.assemble(rows, inputs)
     with cached(vec) as vec:
-        later = make_gbt(GBT_GRID[0]).fit(vec.where(F.col("split") == "train")).transform(vec.where(F.col("split") != "train"))
+        later = make_gbt(params).fit(vec.where(F.col("split") == "train")).transform(vec.where(F.col("split") != "train"))
         errors = later.withColumn("log_r2", F.ln(F.greatest((F.col("prediction") - F.col("label")) ** 2, F.lit(1e-12)))).drop("prediction")
         scale = LinearRegression(featuresCol="features", labelCol="log_r2", regParam=1e-2, elasticNetParam=0.0, solver="normal").fit(errors)
-        mean = make_gbt(GBT_GRID[0]).fit(vec)
-        meta = {"feature_names": inputs, "params": GBT_GRID[0], "target": TARGET, "shifted": kind == "forecast",
+        mean = make_gbt(params).fit(vec)
+        meta = {"feature_names": inputs, "params": params, "target": TARGET, "shifted": kind == "forecast",
                 "scaler": json.loads(scaler.to_json())}
         n = vec.count()
         return [(f"{part}_{kind}", save_artifact(spark, store, _named(f"{part}_{kind}", root), meta, model), n)
                 for part, model in (("gbt", mean), ("scale", scale))]
 
 
+def boosting_settings(spark: SparkSession, root: str, store: str | None = None) -> dict:
+    """The settings of the saved champion if it is a boosted model, else the first of the grid."""
+    path = latest_artifact(spark, _store(spark, store), _named("champion", root))
+    champion = load_metadata(spark, path) if path else {}
+    return champion["params"] if champion.get("model") == "boosted" else GBT_GRID[0]
+
+
 def monthly_retraining(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Refresh the panel, refit regimes, nowcast, forecast and their scale
-    models on all its rows, and save versioned artifacts; returns one row per
-    saved artifact."""
+    models on all its rows with the stored settings, and publish them as one
+    release; returns one row per part."""
     from voltide.plans.market import panel_refresh_upsert
     store = _store(spark, store)
     panel = panel_refresh_upsert(spark, root, store=store)
@@ -518,12 +521,13 @@ def monthly_retraining(spark: SparkSession, root: str, store: str | None = None)
     marked, names = regime_indicators(rows, regimes)
     feats = splits.chrono_split(_training_features(panel)).join(marked.select(*KEYS, *names), [*KEYS], "left").fillna(0.0, subset=names)
     scaler = fit_scaler(feats, FEATURE_TABLE_NUMERIC)
-    inputs = [*FEATURES, *names]
+    inputs, params = [*FEATURES, *names], boosting_settings(spark, root, store)
     now = scaler.transform(feats).withColumn("label", F.col(TARGET))
     nxt = F.lead(TARGET).over(Window.partitionBy(*SERIES_KEYS).orderBy("date"))
     ahead = scaler.transform(feats).withColumn("label", nxt).where(F.col("label").isNotNull())
     for kind, df in (("nowcast", now), ("forecast", ahead)):
-        out += _save_volatility_model(spark, store, root, kind, df, inputs, scaler)
+        out += _save_volatility_model(spark, store, root, kind, df, inputs, scaler, params)
+    publish_release(spark, store, _named("volatility", root), {part: path for part, path, _ in out}, params=params)
     return spark.createDataFrame(out, "artifact string, path string, rows bigint")
 
 
@@ -546,8 +550,8 @@ def latest_feature_rows(requests: DataFrame, features: DataFrame, values: tuple[
 def batch_volatility_scoring(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Same-day and next-day volatility with a 95% interval for every accepted request.
 
-    The saved regime, mean and scale models are used; they are trained first
-    if there are none.  A request is scored on its series' newest panel row
+    All models come from the newest release, so none meets regimes other than
+    those it was trained with; one is made first if there is none.  A request is scored on its series' newest panel row
     on or before its day.  Where there is none, ``reason`` says so and the
     prediction is null.
     """
@@ -555,8 +559,10 @@ def batch_volatility_scoring(spark: SparkSession, root: str, store: str | None =
     from voltide.operators.features import serving_features as _serving
     from voltide.sources import feeds
     store = _store(spark, store)
-    if any(latest_artifact(spark, store, _named(n, root)) is None for n in ("scale_forecast", "regimes")):
+    if latest_release(spark, store, _named("volatility", root)) is None:
         monthly_retraining(spark, root, store)
+    parts = latest_release(spark, store, _named("volatility", root))["parts"]
+    regimes = R.Regimes.from_json(json.dumps(load_metadata(spark, parts["regimes"])))
     requests = feeds.accepted_requests(read_table(spark, root, "score_requests"))
     features = _serving(distinct_rows(read_table(spark, root, "panel_history")))
     rows = latest_feature_rows(requests, features, SERVING_COLUMNS)
@@ -564,11 +570,10 @@ def batch_volatility_scoring(spark: SparkSession, root: str, store: str | None =
     columns = ["request_id", "venue", "symbol", "as_of_date", "kind", "volatility", "low", "high", "panel_date", "reason"]
     out = None
     for kind in ("nowcast", "forecast"):
-        mean_path = latest_artifact(spark, store, _named(f"gbt_{kind}", root))
-        scale_path = latest_artifact(spark, store, _named(f"scale_{kind}", root))
+        mean_path, scale_path = parts[f"gbt_{kind}"], parts[f"scale_{kind}"]
         meta = load_metadata(spark, mean_path)
         scaler = Scaler.from_json(json.dumps(meta["scaler"]))
-        marked, _ = regime_indicators(known, stored_regimes(spark, root, store))
+        marked, _ = regime_indicators(known, regimes)
         vec = M.assemble(scaler.transform(marked, FEATURES), meta["feature_names"])
         mean = GBTRegressionModel.load(f"{mean_path}/model").transform(vec).withColumnRenamed("prediction", "mean")
         both = LinearRegressionModel.load(f"{scale_path}/model").transform(mean)
