@@ -2,11 +2,11 @@
 
 import numpy as np
 
-from voltide.plans import models, training
+from voltide.plans import models, selection, training
 
 
-def test_boosted_champion_beats_mean_baseline(spark, small):
-    champ = models.champion_refit(spark, small).first()
+def test_champion_beats_mean_baseline(spark, small):
+    champ = selection.champion_refit(spark, small).first()
     base = training.mean_baseline(spark, small).where("split = 'test'").toPandas()
     base_rmse = float(np.sqrt(((base.volatility - base.prediction) ** 2).mean()))
     assert champ.n == len(base)

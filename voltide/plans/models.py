@@ -360,57 +360,11 @@ def _model_report(spark, root, name, make, grid, label_fn=None, parallelism=2) -
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def boosted_nowcast(spark: SparkSession, root: str) -> DataFrame:
-    """Gradient-boosted trees for same-day volatility, tuned on time folds."""
-    return _model_report(spark, root, "gbt_nowcast", make_gbt, GBT_GRID)
-
-
 def random_forest_nowcast(spark: SparkSession, root: str) -> DataFrame:
     """Random forest for same-day volatility, tuned on time folds."""
     return _model_report(spark, root, "rf_nowcast", make_rf, RF_GRID)
 
 
-def random_search(spark: SparkSession, root: str, n_trials: int = 4, seed: int = 42,
-                  center: dict | None = None) -> DataFrame:
-    """Seeded random boosted-tree settings (optionally around ``center``),
-    each scored on the time folds."""
-    rng = np.random.default_rng(seed)
-    cands = []
-    for _ in range(n_trials):
-        if center:
-            d = int(np.clip(center.get("maxDepth", 4) + rng.integers(-1, 2), 2, 8))
-            it = int(np.clip(center.get("maxIter", 40) + rng.integers(-10, 11), 10, 100))
-            lr = float(np.clip(center.get("stepSize", 0.1) * np.exp(rng.normal(0, 0.3)), 0.01, 0.5))
-        else:
-            d, it, lr = int(rng.integers(2, 7)), int(rng.integers(10, 31)), float(np.exp(rng.uniform(np.log(0.03), np.log(0.3))))
-        cands.append({"maxDepth": d, "maxIter": it, "stepSize": round(lr, 4),
-                      "subsamplingRate": round(float(rng.uniform(0.6, 1.0)), 3)})
-    data, _ = scaled_table(spark, root)
-    vec = M.assemble(data.withColumn("label", F.col(TARGET)), FEATURES).persist()
-    folds = splits.time_series_folds(vec.where(F.col("split") == "train").select(*KEYS), 4)
-    trials = M.time_fold_search(vec, folds, make_gbt, cands)
-    vec.unpersist()
-    rows = [(t["candidate"], M.params_json(t["params"]), t["fold"], t["n"], t["rmse"], t["mae"], t["r2"])
-            for t in trials]
-    return spark.createDataFrame(rows, "trial int, params string, fold int, n bigint, rmse double, mae double, r2 double")
-
-
-def champion_refit(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
-    """Refit the boosted champion on train plus validation rows and score
-    the test rows once."""
-    p = params or GBT_GRID[0]
-    data, scaler = scaled_table(spark, root)
-    vec = M.assemble(data.withColumn("label", F.col(TARGET)), FEATURES).persist()
-    model = make_gbt(p).fit(vec.where(F.col("split") != "test"))
-    pred = model.transform(vec.where(F.col("split") == "test"))
-    pred = pred.withColumn("pred_vol", scaler.inverse(F.col("prediction"), TARGET)).withColumn(
-        "actual", scaler.inverse(F.col(TARGET), TARGET))
-    r = pred.agg(*M.score_columns("actual", "pred_vol")).first()
-    vec.unpersist()
-    return spark.createDataFrame([("gbt_champion", "test", M.params_json(p), r["n"], r["rmse"], r["mae"], r["r2"])],
-                                 REPORT_SCHEMA)
-
-
 def sequence_regressor(spark: SparkSession, root: str, window: int = 20) -> DataFrame:
     """Least squares on the previous ``window`` standardised feature rows,
     flattened into one vector (ridge-stabilised)."""
