@@ -48,6 +48,11 @@ class Moments:
         return Moments(self.n + other.n, self.sx + other.sx, self.sy + other.sy, self.syy + other.syy,
                        self.xx + other.xx, self.xy + other.xy)
 
+    def only(self, columns: Sequence[int]) -> "Moments":
+        """The sums of some of the inputs."""
+        at = np.array(columns)
+        return Moments(self.n, self.sx[at], self.sy, self.syy, self.xx[np.ix_(at, at)], self.xy[at])
+
     def rmse(self, intercept: float, w: np.ndarray) -> float:
         """Error of a linear prediction on these rows, which need not be read again."""
         error = (self.syy - 2 * (intercept * self.sy + w @ self.xy)
@@ -108,6 +113,31 @@ def least_squares(m: Moments) -> tuple[float, np.ndarray]:
     return float(my - mx @ w), w
 
 
+def ridge(m: Moments, penalty: float) -> tuple[float, np.ndarray]:
+    """Least squares with the squared weights of the standardised inputs penalised by ``penalty`` for each row."""
+    g, c, mx, my = m.centred()
+    scale = np.sqrt(np.maximum(np.diag(g), 0) / m.n)
+    scale[scale < 1e-9] = 1.0
+    w = np.linalg.solve(g / np.outer(scale, scale) / m.n + penalty * np.eye(len(c)), c / scale / m.n) / scale
+    return float(my - mx @ w), w
+
+
+RIDGE_PENALTIES = tuple(10.0 ** e for e in range(-6, 3))
+
+
+def ridge_search(blocks: Sequence[Moments], penalties: Sequence[float] = RIDGE_PENALTIES) -> tuple[float, np.ndarray]:
+    """Ridge weights over all ``blocks``, which follow each other in time.
+
+    Each penalty is judged by its errors on every block after the first, when
+    fitted on the blocks before it.  All of it follows from the blocks' sums.
+    """
+    known, errors = blocks[0], np.zeros(len(penalties))
+    for later in blocks[1:]:
+        errors += [later.rmse(*ridge(known, p)) for p in penalties]
+        known = known + later
+    return ridge(known, penalties[int(np.argmin(errors))])
+
+
 def lasso(m: Moments, alpha: float, tol: float = 1e-13, max_sweeps: int = 100_000) -> tuple[float, np.ndarray]:
     """Minimise ``(1/2n) sum (y - b - w.x)^2 + alpha |w|_1`` by cyclic
     coordinate descent on the centred Gram matrix (intercept unpenalised)."""

@@ -23,6 +23,7 @@ from voltide.operators import regimes as R
 from voltide.operators import splits
 from voltide.operators.features import FEATURE_TABLE_NUMERIC, FEATURES, TARGET
 from voltide.operators.features import training_features as _training_features
+from voltide.operators.natural_boosting import boost_normal
 from voltide.operators.scaling import Scaler, fit_scaler
 from voltide.operators.series import SERIES_KEYS, distinct_rows, series_window
 from voltide.plans import training
@@ -32,6 +33,8 @@ from voltide.sources.tables import read_table
 from voltide.session import cached, materialize
 
 KEYS = (*SERIES_KEYS, "date")
+#: Rows in a partition of a tree model's input; each round of a model is a job, so small tables must not be spread thin.
+ROWS_PER_PARTITION = 50_000
 REPORT_SCHEMA = "model string, stage string, params string, n bigint, rmse double, mae double, r2 double"
 
 
@@ -240,24 +243,22 @@ def assign_regime(spark: SparkSession, root: str, k: int = 8, seed: int = 42) ->
 def regime_elbow(spark: SparkSession, root: str, ks: tuple[int, ...] = tuple(range(2, 11)), seed: int = 42) -> DataFrame:
     """Within-cluster sum of squares for each number of regimes."""
     rows = R.regime_rows(distinct_rows(read_table(spark, root, "panel_history")))
-    scaler = fit_scaler(rows, R.REGIME_COLUMNS)
-    res = R.within_cluster_cost(rows, scaler, ks, seed)
-    return spark.createDataFrame([(k, w) for k, w, _, _ in res], "k int, wcss double")
+    fits = R.centroids_by_k(rows, fit_scaler(rows, R.REGIME_COLUMNS), ks, seed)
+    return spark.createDataFrame([(k, fit.cost) for k, fit in fits.items()], "k int, wcss double")
 
 
 def regime_silhouette(spark: SparkSession, root: str, ks: tuple[int, ...] = tuple(range(2, 11)),
-                      seed: int = 42) -> DataFrame:
-    """Silhouette of the regime clustering for each number of regimes.
+                      seed: int = 42, sample: int = R.SILHOUETTE_SAMPLE) -> DataFrame:
+    """Mean Euclidean silhouette of the regime clustering for each number of regimes.
 
-    ``silhouette`` is the centroid-based Euclidean silhouette (a point's
-    distance to its own centroid against the nearest other centroid), which
-    needs no pairwise distances; ``silhouette_sq`` is MLlib's exact
-    silhouette under squared Euclidean distance."""
+    ``sample`` rows are judged, each by its distances to all rows;
+    ``standard_error`` tells how far the mean over all rows may be off.
+    """
     rows = R.regime_rows(distinct_rows(read_table(spark, root, "panel_history")))
-    scaler = fit_scaler(rows, R.REGIME_COLUMNS)
-    res = R.within_cluster_cost(rows, scaler, ks, seed)
-    return spark.createDataFrame([(k, s, q, "euclidean_to_centroids") for k, _, q, s in res],
-                                 "k int, silhouette double, silhouette_sq double, distance string")
+    with cached(rows) as rows:
+        fits = R.centroids_by_k(rows, fit_scaler(rows, R.REGIME_COLUMNS), ks, seed)
+        found = R.euclidean_silhouettes(rows, fits, KEYS, sample)
+    return spark.createDataFrame([(k, *found[k]) for k in fits], "k int, silhouette double, standard_error double, sampled_rows bigint")
 
 
 # ---------------------------------------------------------------------- PCA
@@ -387,42 +388,37 @@ def sequence_regressor(spark: SparkSession, root: str, window: int = 20) -> Data
 LOG_CHI2_1_MEAN = -1.2703628454614782
 
 
-def distributional_forecast(spark: SparkSession, root: str, target: float = 0.95) -> DataFrame:
+def distributional_forecast(spark: SparkSession, root: str, target: float = 0.95, max_rounds: int = 25) -> DataFrame:
     """Next-day volatility as ``N(mu, sigma)`` per validation and test row.
 
-    A boosted mean model is fitted on training rows.  The variance model
-    regresses the log squared held-out residual (validation rows) on the
-    features; for normal errors ``E[ln r^2] = ln sigma^2 + E[ln chi2_1]``, so
-    ``sigma^2 = exp(prediction - E[ln chi2_1])``.  The interval factor is
-    then calibrated on the validation rows.
+    Mean and deviation are boosted together on the train rows; the last fifth
+    of each series' train rows decides when to stop.  The validation rows,
+    which no tree has seen, set the general level of the deviation and then
+    the interval factor.
     """
-    s = training.split_features(spark, root)
-    pairs = splits.next_in_split(s)
-    scaler = fit_scaler(pairs.where(F.col("split") == "train"), [*FEATURES, "target_next"])
-    data = scaler.transform(pairs, [*FEATURES, "target_next"]).withColumn("label", F.col("target_next"))
-    vec = M.assemble(data, FEATURES).persist()
-    try:
-        mean_model = make_gbt(GBT_GRID[0]).fit(vec.where(F.col("split") == "train"))
-        held = mean_model.transform(vec.where(F.col("split") != "train")) \
-            .withColumn("mu", scaler.inverse(F.col("prediction"), "target_next")) \
-            .withColumn("actual", scaler.inverse(F.col("label"), "target_next")).drop("prediction")
-        held = held.withColumn("log_r2", F.ln(F.greatest((F.col("actual") - F.col("mu")) ** 2, F.lit(1e-18))))
-        var_model = LinearRegression(featuresCol="features", labelCol="log_r2", regParam=1e-2, elasticNetParam=0.0,
-                                     solver="normal").fit(held.where(F.col("split") == "validation"))
-        out = var_model.transform(held).withColumn(
-            "sigma", F.greatest(F.sqrt(F.exp(F.col("prediction") - F.lit(LOG_CHI2_1_MEAN))), F.lit(1e-9)))
-        out = out.select(*KEYS, "split", "target_date", "actual", "mu", "sigma").persist()
-        cal = ev.calibrate_scale(out.where(F.col("split") == "validation").withColumn("_g", F.lit(1)), ["_g"],
-                                 target=target).first()
-        factor = float(cal["factor"]) if cal else 1.0
-        res = out.select(*KEYS, "split", "target_date", "actual", "mu", "sigma", F.lit(factor).alias("factor"),
-                         (F.col("mu") - F.lit(Z95 * factor) * F.col("sigma")).alias("low"),
-                         (F.col("mu") + F.lit(Z95 * factor) * F.col("sigma")).alias("high"))
-        result = materialize(res)
-        out.unpersist()
-        return result
-    finally:
-        vec.unpersist()
+    pairs = splits.next_in_split(training.split_features(spark, root))
+    columns = [*FEATURES, "target_next"]
+    scaler = fit_scaler(pairs.where(F.col("split") == "train"), columns)
+    place = F.percent_rank().over(Window.partitionBy(*SERIES_KEYS, "split").orderBy("date"))
+    part = F.when(F.col("split") != "train", "later").when(place < 0.8, "learn").otherwise("watch")
+    data = scaler.transform(pairs.withColumn("part", part), columns).withColumn("label", F.col("target_next"))
+    vec = M.assemble(data, FEATURES).select(*KEYS, "split", "part", "target_date", "label", "features")
+    with cached(vec) as vec:
+        # Each round is a few jobs, so small tables must not be spread thin.
+        boosted, _ = boost_normal(vec.coalesce(vec.count() // ROWS_PER_PARTITION + 1), max_rounds)
+    actual, mu = (scaler.inverse(F.col(c), "target_next") for c in ("label", "mu"))
+    later = boosted.where(F.col("part") == "later")
+    error = (F.col("label") - F.col("mu")) * F.exp(-F.col("log_sigma"))
+    level = later.where(F.col("split") == "validation").agg(F.sqrt(F.avg(error * error))).first()[0] or 1.0
+    out = later.select(*KEYS, "split", "target_date", actual.alias("actual"), mu.alias("mu"),
+                       (F.exp("log_sigma") * level * scaler.scale["target_next"]).alias("sigma"))
+    cal = ev.calibrate_scale(out.where(F.col("split") == "validation").withColumn("_g", F.lit(1)), ["_g"], target=target,
+                             steps=81, lo=0.5, hi=2.5).first()
+    factor = float(cal["factor"]) if cal else 1.0
+    half = F.lit(Z95 * factor) * F.col("sigma")
+    result = materialize(out.withColumns({"factor": F.lit(factor), "low": F.col("mu") - half, "high": F.col("mu") + half}))
+    boosted.unpersist()
+    return result
 
 
 # ----------------------------------------------------- scoring and retraining

@@ -1,5 +1,6 @@
 """Jobs that watch models and their inputs: a walk-forward backtest of the
-monthly retraining, and the drift of features, target and served errors."""
+monthly retraining, the drift of features, target and served errors, the gap
+between served and trained features, and served forecasts as risk limits."""
 
 from __future__ import annotations
 
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 
 from voltide.operators import models as M
 from voltide.operators.drift import two_sample_distance
-from voltide.operators.features import FEATURE_TABLE_NUMERIC, TARGET
-from voltide.operators.series import SERIES_KEYS, series_window
-from voltide.plans import serving, training
+from voltide.operators.features import FEATURE_TABLE_NUMERIC, FEATURES, TARGET
+from voltide.operators.series import SERIES_KEYS, order_key, pick_by, series_window
+from voltide.operators.volatility import log_return
+from voltide.plans import market, serving, training
+from voltide.plans.panel import load_panel
 from voltide.session import cached
+from voltide.sources import feeds
+from voltide.sources.tables import read_table
 
 CUT_DAY = 28
 
@@ -90,3 +95,63 @@ def drift_inspection(spark: SparkSession, root: str, days: int = 180) -> DataFra
         found = wanted.join(two_sample_distance(values, [*keys, "measure"]), [*keys, "measure"], "left")
         return found.select(*keys, "measure", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_before", "n_recent")],
                             "mean_before", "mean_recent", "distance").checkpoint()
+
+
+def training_serving_skew(spark: SparkSession, root: str) -> DataFrame:
+    """How far the features that requests are scored on lie from the training features of the same series and day.
+
+    Nothing is converted first, and zeros that stand for missing values
+    count: differing units and sources are what this is meant to show.
+    Several requests for one series and day count once.
+    """
+    keys = [*SERIES_KEYS, "date"]
+    requests = feeds.iso_requests(read_table(spark, root, "score_requests")).select("request_id", *SERIES_KEYS)
+    served = (market.request_feature_rows(spark, root).join(requests, "request_id").withColumnRenamed("as_of_date", "date")
+              .select(*keys, *[F.col(c).cast("double").alias(f"served_{c}") for c in FEATURES]).dropDuplicates(keys))
+    pairs = training.training_table(spark, root).select(*keys, *FEATURES).join(served, keys)
+    compared = pairs.agg(F.count(F.lit(1)).alias("n"), *[F.struct(
+        F.avg(c).alias("training_mean"), F.avg(f"served_{c}").alias("serving_mean"),
+        F.avg(F.abs(F.col(f"served_{c}") - F.col(c))).alias("gap"), F.stddev_pop(c).alias("deviation")).alias(c) for c in FEATURES])
+    rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col("n").alias("n"), F.col(c).alias("x")) for c in FEATURES])
+    return compared.select(F.inline(rows)).select("feature", "n", "x.training_mean", "x.serving_mean", "x.gap",
+                                                  F.try_divide("x.gap", "x.deviation").alias("skew"))
+
+
+#: One-sided standard normal quantiles of the levels at which risk limits are tested.
+RISK_LEVELS = {0.95: 1.644854, 0.99: 2.326348}
+#: 95 % quantile of chi-squared with one degree of freedom.
+PLAUSIBLE_RATIO = 3.841459
+
+
+def value_at_risk_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Do losses exceed the limits that served forecasts imply as rarely as promised?
+
+    A forecast's limit is held against the return of its series' next stored
+    row.  ``lr`` is the likelihood ratio of the observed rate of breaches
+    against the promised one.
+    """
+    served = serving.first_served(read_table(spark, root, "served_predictions")).where("kind = 'forecast'")
+    returns = serving.realised_by_day(load_panel(spark, root).select(*SERIES_KEYS, "date", log_return().alias("volatility")))
+    one = [*SERIES_KEYS, "as_of_date", "model_version"]
+    forecasts = pick_by(served.join(feeds.iso_requests(read_table(spark, root, "score_requests")), "request_id"), one, ["volatility"],
+                        order_key(F.col("served_at"), F.col("prediction_id")), largest=False)
+    held = forecasts.join(returns.select(*SERIES_KEYS, F.col("day").alias("as_of_date"), F.col("next_row").alias("return")),
+                          [*SERIES_KEYS, "as_of_date"]).where(F.col("return").isNotNull())
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), F.lit(z).alias("z")) for level, z in RISK_LEVELS.items()])
+    limits = held.select("model_version", "volatility", "return", F.inline(levels)).withColumn("limit", F.col("z") * F.col("volatility"))
+    breach = F.col("return") < -F.col("limit")
+    counted = limits.groupBy("model_version", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(breach).alias("breaches"), F.avg("limit").alias("mean_limit"),
+        F.avg(F.when(breach, -F.col("return") - F.col("limit"))).alias("mean_excess"))
+    rate = F.col("breaches") / F.col("n")
+    lr = likelihood_ratio(F.col("breaches"), F.col("n"), 1 - F.col("level"))
+    return counted.select("model_version", "level", "n", "breaches", rate.alias("breach_rate"), "mean_limit", "mean_excess",
+                          lr.alias("lr"), (lr <= PLAUSIBLE_RATIO).alias("plausible"))
+
+
+def likelihood_ratio(hits: Column, n: Column, rate: Column) -> Column:
+    """Twice the log-likelihood that the observed rate of ``hits`` gains over ``rate``, to six decimals."""
+    def term(count: Column, promised: Column) -> Column:
+        return F.when(count > 0, count * F.ln(count / n / promised)).otherwise(0.0)
+
+    return F.round(2 * (term(hits, rate) + term(n - hits, 1 - rate)), 6)
