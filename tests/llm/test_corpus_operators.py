@@ -140,6 +140,24 @@ def test_licences_are_named_and_other_lines_left(spark):
     assert [(r.doc_id, r.licence) for r in licences.find_licences(docs).collect()] == [(1, "MIT")]
 
 
+@pytest.mark.parametrize("licence, kind, version", [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+                                                    ("AGPL-3.0", "Affero General", "3")])
+def test_versions_of_a_licence_are_told_apart(spark, licence, kind, version):
+    notice = (f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as "
+              f"published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.")
+    docs = spark.createDataFrame([(1, notice)], "doc_id long, text string")
+    assert [r.licence for r in licences.find_licences(docs).collect()] == [licence]
+
+
+def test_rare_words_beside_an_entity_seen_once_disclose_it(spark):
+    # An invented name and address; every other word occurs in many lines.
+    docs = spark.createDataFrame([(k, "please call us today about the order") for k in range(60)] +
+                                 [(90, "please call quibblix about the order at 10.1.2.3"), (91, "quibblix"), (92, None)], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.terms] for r in personal_data.personal_data(docs, disclosure=0.8).collect()}
+    assert (12, 20) in found[90] and found[91] == [(0, 8)]
+    assert all(not found[k] for k in range(60)) and (0, 6) not in found[90]
+
+
 def test_personal_data_and_disclosing_words(spark):
     # Invented people, addresses and numbers.
     lines = [f"{prose(k, 6)} zorblax wrote from jo@mail.example" for k in range(5)]

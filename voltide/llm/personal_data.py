@@ -10,7 +10,6 @@ removed where they occur with the entity only.
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 import numpy as np
@@ -22,8 +21,8 @@ from voltide.llm.text_arrays import ALPHANUMERIC, text_slices, word_hashes, word
 from voltide.sources.store import default_store, save_and_reload
 
 KINDS = ("email", "ip", "card", "phone")
-#: Share of an entity's information that a word may not reveal, and the different lines that must attest it.
-DISCLOSURE, LEAST_LINES = 0.9, 3
+#: Share of an entity's information that a word may not reveal.
+DISCLOSURE = 0.9
 #: Texts are screened for words of interest with a bitmap of so many bits, whatever the number of such words.
 FILTER_BITS = 24
 
@@ -76,9 +75,9 @@ def _entities(text: str, kind: str, start: int, end: int) -> str:
 
 
 def _lines_with_entities(batches):
-    """For each line with an entity: the entity, the hashes of the line's other words, and a hash of the line."""
+    """For each line with an entity: the entity and the hashes of the line's other words."""
     for batch in batches:
-        entities, words, lines = [], [], []
+        entities, words = [], []
         for value in batch.column("text"):
             text = value.as_py() or ""
             spans = entity_spans(text)
@@ -93,10 +92,7 @@ def _lines_with_entities(batches):
                 for _, _, data, offsets in text_slices(pa.array([around])):
                     entities.append(_entities(text, kind, start, end))
                     words.append(np.unique(word_hashes(data, offsets, ALPHANUMERIC)[0]).view(np.int64))
-                    lines.append(int.from_bytes(hashlib.blake2b(text[low:high].encode("utf-8", "surrogatepass"), digest_size=8).digest(),
-                                                "big", signed=True))
-        yield pa.RecordBatch.from_arrays([pa.array(entities, pa.string()), pa.array(words, pa.list_(pa.int64())),
-                                          pa.array(lines, pa.int64())], ["entity", "words", "line"])
+        yield pa.RecordBatch.from_arrays([pa.array(entities, pa.string()), pa.array(words, pa.list_(pa.int64()))], ["entity", "words"])
 
 
 def _bitmap(words: DataFrame) -> np.ndarray:
@@ -112,24 +108,22 @@ def _in(bitmap: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.flatnonzero(bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1)
 
 
-def disclosing_words(docs: DataFrame, text: str = "text", disclosure: float = DISCLOSURE,
-                     least_lines: int = LEAST_LINES) -> DataFrame:
+def disclosing_words(docs: DataFrame, text: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
     """Words (by hash) that disclose an entity, and whether they occur ``only_with`` one.
 
     A word and an entity are associated over the lines of all documents.
-    The pair must be attested by ``least_lines`` different lines, so that a
-    copied line is no evidence.
+    Entities seen once or twice are the most telling ones, so they count like
+    all others: words that hardly occur elsewhere disclose them.  A copied
+    line changes nothing, as the word and the entity gain the same lines.
     """
     store = default_store(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"))
-    lines = save_and_reload(texts.mapInArrow(_lines_with_entities, "entity string, words array<bigint>, line bigint"),
+    lines = save_and_reload(texts.mapInArrow(_lines_with_entities, "entity string, words array<bigint>"),
                             store, "entity-lines")
-    entities = lines.groupBy("entity").agg(F.count("*").alias("entity_lines"), F.countDistinct("line").alias("different")
-                                           ).where(F.col("different") >= least_lines)
+    entities = lines.groupBy("entity").agg(F.count("*").alias("entity_lines"))
     pairs = save_and_reload(
-        lines.join(entities, "entity").select("entity", "entity_lines", "line", F.explode("words").alias("word"))
-        .groupBy("entity", "entity_lines", "word").agg(F.count("*").alias("together"), F.countDistinct("line").alias("different"))
-        .where(F.col("different") >= least_lines), store, "entity-words")
+        lines.select("entity", F.explode("words").alias("word")).groupBy("entity", "word").agg(F.count("*").alias("together"))
+        .join(entities, "entity"), store, "entity-words")
     bitmap = _bitmap(pairs)
 
     def count(batches):
