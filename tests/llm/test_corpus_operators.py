@@ -152,9 +152,9 @@ def test_versions_of_a_licence_are_told_apart(spark, licence, kind, version):
 def test_rare_words_beside_an_entity_seen_once_disclose_it(spark):
     # An invented name and address; every other word occurs in many lines.
     docs = spark.createDataFrame([(k, "please call us today about the order") for k in range(60)] +
-                                 [(90, "please call quibblix about the order at 10.1.2.3"), (91, "quibblix"), (92, None)], "doc_id long, text string")
+                                 [(90, "please call quibblix about the order at 10.1.2.3 for vemmodar"), (91, "vemmodar"), (92, None)], "doc_id long, text string")
     found = {r.doc_id: [(s.start, s.end) for s in r.terms] for r in personal_data.personal_data(docs, disclosure=0.8).collect()}
-    assert (12, 20) in found[90] and found[91] == [(0, 8)]
+    assert (12, 20) in found[90] and not found[91]
     assert all(not found[k] for k in range(60)) and (0, 6) not in found[90]
 
 

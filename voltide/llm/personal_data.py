@@ -113,7 +113,8 @@ def disclosing_words(docs: DataFrame, text: str = "text", disclosure: float = DI
 
     A word and an entity are associated over the lines of all documents.
     Entities seen once or twice are the most telling ones, so they count like
-    all others: words that hardly occur elsewhere disclose them.  A copied
+    all others.  More than half of a word's lines must hold the entity, or
+    rare words of texts without any would go too.  A copied
     line changes nothing, as the word and the entity gain the same lines.
     """
     store = default_store(docs.sparkSession)
@@ -144,7 +145,8 @@ def disclosing_words(docs: DataFrame, text: str = "text", disclosure: float = DI
     total = uses.where("word = 0").agg(F.sum("lines")).first()[0] or 1
     information = F.log(F.lit(float(total)) / F.col("entity_lines"))
     revealed = F.log(F.col("together") * F.lit(float(total)) / (F.col("lines") * F.col("entity_lines")))
-    return (pairs.join(uses, "word").where(revealed >= disclosure * information)
+    likely = 2 * F.col("together") > F.col("lines")
+    return (pairs.join(uses, "word").where(likely & (revealed >= disclosure * information))
             .groupBy("word").agg(F.max(F.col("together") >= F.col("lines")).alias("only_with")))
 
 
