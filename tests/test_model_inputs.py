@@ -44,3 +44,8 @@ def test_fold_searches(rows, fitted_on):
         assert in_folds.rdd.getNumPartitions() == 1
         found = M.search_folds(in_folds, models.make_rf, [{"numTrees": 2, "maxDepth": 2}])
     assert fitted_on == [1, 1] and [t["n"] for t in found] == [132, 132]
+
+
+def test_number_of_rounds(rows, fitted_on):
+    assert 1 <= selection.rounds_until_worse(M.assemble(rows, REGIME_COLUMNS), {"maxDepth": 2}, 2) <= 2
+    assert fitted_on == [1]
