@@ -46,6 +46,11 @@ def test_fold_searches(rows, fitted_on):
     assert fitted_on == [1, 1] and [t["n"] for t in found] == [132, 132]
 
 
+def test_regimes(rows, fitted_on):
+    fit_regimes(rows, fit_scaler(rows, REGIME_COLUMNS), k=3)
+    assert fitted_on == [1]
+
+
 def test_number_of_rounds(rows, fitted_on):
     assert 1 <= selection.rounds_until_worse(M.assemble(rows, REGIME_COLUMNS), {"maxDepth": 2}, 2) <= 2
     assert fitted_on == [1]
