@@ -54,3 +54,10 @@ def test_regimes(rows, fitted_on):
 def test_number_of_rounds(rows, fitted_on):
     assert 1 <= selection.rounds_until_worse(M.assemble(rows, REGIME_COLUMNS), {"maxDepth": 2}, 2) <= 2
     assert fitted_on == [1]
+
+
+def test_saved_volatility_models(spark, rows, fitted_on, tmp_path):
+    split = rows.withColumn("split", F.when(F.col("date") < "2024-02-20", "train").otherwise("test"))
+    saved = models._save_volatility_model(spark, str(tmp_path), "here", "nowcast", split, list(REGIME_COLUMNS),
+                                          fit_scaler(rows, REGIME_COLUMNS), {"maxDepth": 2, "maxIter": 2})
+    assert fitted_on == [1, 1] and [n for _, _, n in saved] == [400, 400]
