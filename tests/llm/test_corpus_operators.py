@@ -177,3 +177,19 @@ def test_fingerprints_tell_edits_from_other_texts(odd, spark):
     assert found[7].near_edited > 0.5 and found[3].n_chars == 0 and len(found) == 8
     single = spark.createDataFrame([(1, "abcd" * 9)], "doc_id long, text string")
     assert fingerprints.fingerprint_stability(single).first().near_next == 1
+
+
+def test_rows_with_ids_sends_no_ids_through_the_driver(spark):
+    from voltide.llm.near_duplicates import rows_with_ids
+    rows = spark.range(3000).selectExpr("if(id % 10 = 3, null, id div 2) as doc", "cast(id as string) as text")
+    wanted = spark.range(0, 2000, 7).selectExpr("id as doc")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = rows_with_ids(rows, wanted)
+        # Only the bitmap, whose size does not depend on the number of ids, is sent to all tasks.
+        assert found._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 1
+        texts = sorted(int(r.text) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert texts == [k for k in range(3000) if k % 10 != 3 and k // 2 % 7 == 0]
